@@ -104,7 +104,7 @@ def roc_curve(df: DataFrame, groups: list[str], label: str = "target", score: st
                              F.col("tp").cast("bigint").alias("tp"), F.col("fp").cast("bigint").alias("fp"))
     both = origin.unionByName(points)
     allp = both.join(totals, on=groups, how="inner") if groups else _attach_totals(both, totals)
-    return allp.select(*groups, "point", "threshold",
+    return allp.select(*groups, F.col("point").cast("int").alias("point"), "threshold",
                        F.try_divide(F.col("fp").cast("double"), F.col("N").cast("double")).alias("fpr"),
                        F.try_divide(F.col("tp").cast("double"), F.col("P").cast("double")).alias("tpr"))
 

@@ -35,10 +35,12 @@ def descending_bucket(value: Column, cuts: list[float]) -> Column:
 
 def running_totals_desc(df: DataFrame, groups: list[str], order: str, sums: list[str],
                         n_buckets: int = DEFAULT_BUCKETS, prefix: str = "cum_",
-                        lead_cols: list[str] | None = None) -> DataFrame:
+                        lead_cols: list[str] | None = None,
+                        tiebreak: list[str] | None = None) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows of the same group with ``order`` >= this row's.
 
-    ``order`` must be distinct within a group. Also adds ``next_<c>`` for ``lead_cols``: the
+    ``order`` must be distinct within a group, or made distinct by the ``tiebreak`` columns
+    (taken in descending order after it; equal ``order`` values share a bucket). Also adds ``next_<c>`` for ``lead_cols``: the
     value on the following row in descending order (NULL on the last row of a group),
     looked up across bucket edges.
     """
@@ -54,7 +56,8 @@ def running_totals_desc(df: DataFrame, groups: list[str], order: str, sums: list
         *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sums],
         *[F.lead(f"_first_{c}").over(wb).alias(f"_nextb_{c}") for c in lead_cols])
     joined = b.join(totals, on=[*groups, "_bucket"], how="inner")
-    w = Window.partitionBy(*groups, "_bucket").orderBy(F.col(order).desc())
+    w = Window.partitionBy(*groups, "_bucket").orderBy(F.col(order).desc(),
+                                                       *[F.col(c).desc() for c in tiebreak or []])
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = joined.select(
         *[F.col(c) for c in df.columns], "_bucket",
@@ -64,9 +67,10 @@ def running_totals_desc(df: DataFrame, groups: list[str], order: str, sums: list
 
 
 def number_rows_desc(df: DataFrame, groups: list[str], order: str, name: str,
-                     n_buckets: int = DEFAULT_BUCKETS, start: int = 1) -> DataFrame:
+                     n_buckets: int = DEFAULT_BUCKETS, start: int = 1,
+                     tiebreak: list[str] | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in descending ``order`` within each group, in parallel."""
     ones = df.withColumn("_one", F.lit(1))
-    counted = running_totals_desc(ones, groups, order, ["_one"], n_buckets, prefix="_cum")
+    counted = running_totals_desc(ones, groups, order, ["_one"], n_buckets, prefix="_cum", tiebreak=tiebreak)
     return counted.select(*[F.col(c) for c in df.columns],
-                          (F.col("_cum_one") - 1 + F.lit(start)).cast("int").alias(name))
+                          (F.col("_cum_one") - 1 + F.lit(start)).cast("bigint").alias(name))
