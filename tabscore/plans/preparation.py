@@ -164,5 +164,5 @@ ATTACH_LABELS_SQL = f"""WITH d AS (
 SELECT coalesce(f.exam_id, l.exam_id) AS exam_id, {", ".join(f"f.{c}" for c in FEATURE_ORDER)}, l.num
 FROM (SELECT exam_id, {", ".join(FEATURE_ORDER)} FROM d WHERE exam_id % 10 <> 3) f
 FULL OUTER JOIN (SELECT exam_id, num FROM d WHERE exam_id % 10 <> 7) l ON f.exam_id = l.exam_id"""
-REQUIRE_COLUMNS_SQL = "SELECT name AS column, true AS present FROM (VALUES " + \
+REQUIRE_COLUMNS_SQL = "SELECT name AS \"column\", true AS present FROM (VALUES " + \
     ", ".join(f"('{c}')" for c in FILE_COLUMNS) + ") v(name)"
