@@ -18,3 +18,9 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
     value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     return value or spark.sparkContext.getCheckpointDir() or None
+
+
+def output_root(spark: SparkSession) -> str:
+    """Shared folder for tables a job writes: the checkpoint folder, else the warehouse folder."""
+    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
