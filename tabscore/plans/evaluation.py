@@ -108,7 +108,7 @@ def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def auc_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Per clinic site: exams, positives, mean probability and ROC AUC of the production model."""
-    s = scored_exams(spark, folder)
+    s = scored_exams(spark, folder).select("site", "target", "probability", "score").persist()
     auc = M.roc_auc(s, ["site"], "target", "score").select("site", "roc_auc")
     per_site = s.groupBy("site").agg(F.count(F.lit(1)).alias("n"),
                                      F.count_if(F.col("target") == 1).alias("positives"),
@@ -118,7 +118,8 @@ def auc_by_site(spark: SparkSession, folder: str) -> DataFrame:
 
 def evaluate_registered_models(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts, accuracy, precision, recall, F1 and ROC AUC of every linear model."""
-    s = scored_by_all_models(spark, folder)
+    # Scored once and reused by both aggregates: the compiled models are a wide projection.
+    s = scored_by_all_models(spark, folder).select("model_name", "target", "prediction", "score").persist()
     counts = M.with_ratios(M.confusion_counts(s, ["model_name"]))
     auc = M.roc_auc(s, ["model_name"], "target", "score").select("model_name", "roc_auc")
     return counts.join(auc, "model_name")
