@@ -10,27 +10,26 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.llm.unigram import MARKER, Pieces, advance, parts_of, read_pieces, remembered
+from tabscore.llm.unigram import Pieces, advance, part_encoder, read_pieces
 from tabscore.sources.tables import read_table
 
 GROUP = 20_000
 
 
-def count_tokens(pieces: Pieces, parts: list[str]) -> dict[str, int]:
-    """Number of tokens of each distinct part, whose spaces are markers already."""
-    parts = sorted(set(parts))
-    out: dict[str, int] = {}
+def terminal_counts(pieces: Pieces, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Number of tokens of each part, whose spaces are markers already, as one value per part."""
+    order = sorted(range(len(parts)), key=parts.__getitem__)
+    out = np.zeros(len(parts), dtype=np.int32)
     for low in range(0, len(parts), GROUP):
-        group = parts[low:low + GROUP]
-        out.update(zip(group, _terminal_counts(pieces, group).tolist()))
-    return out
+        group = order[low:low + GROUP]
+        out[group] = _terminal_counts(pieces, [parts[i] for i in group])
+    return out, np.ones(len(parts), dtype=np.int64)
 
 
 def _terminal_counts(pieces: Pieces, parts: list[str]) -> np.ndarray:
@@ -41,10 +40,7 @@ def _terminal_counts(pieces: Pieces, parts: list[str]) -> np.ndarray:
     result = np.zeros(len(parts), dtype=np.int64)
     live = np.flatnonzero(lengths > 0)
     node = np.zeros(len(live), dtype=np.int64)
-    states = np.zeros((1, pieces.longest), dtype=np.int32)
-    behind = np.full((1, pieces.longest), -np.inf)
-    behind[0, 0] = 0
-    tokens = np.zeros((1, pieces.longest), dtype=np.int64)
+    states, behind, tokens = np.zeros((1, 0), dtype=np.int32), np.zeros((1, 1)), np.zeros((1, 1), dtype=np.int64)
     depth = 0
     while len(live):
         point = points[start[live] + depth]
@@ -56,8 +52,8 @@ def _terminal_counts(pieces: Pieces, parts: list[str]) -> np.ndarray:
         rows = np.arange(len(parent))
         spelled = 1 + (letter > 0x7F) + (letter > 0x7FF).astype(np.int64) + (letter > 0xFFFF) if pieces.byte_ids else 1
         count = tokens[parent, size - 1] + np.where(piece < 0, spelled, 1)
-        behind = np.concatenate([best[:, None], behind[parent, :-1]], axis=1)
-        tokens = np.concatenate([count[:, None], tokens[parent, :-1]], axis=1)
+        behind = np.concatenate([best[:, None], behind[parent, :pieces.longest - 1]], axis=1)
+        tokens = np.concatenate([count[:, None], tokens[parent, :pieces.longest - 1]], axis=1)
         depth += 1
         ended = lengths[live] == depth
         result[live[ended]] = count[node[ended]]
@@ -74,15 +70,9 @@ def token_counter(spark: SparkSession, model_file: str) -> Callable[[Column], Co
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts, totals = batch.to_pylist(), []
-            for low in range(0, len(texts), 500):
-                split = [parts_of(t or "") for t in texts[low:low + 500]]
-                known = remembered("counts", shared)
-                new = {p: p.replace(" ", MARKER) for p in set(chain.from_iterable(split)) - known.keys()}
-                counts = count_tokens(shared.value, list(new.values()))
-                known.update((p, counts[marked]) for p, marked in new.items())
-                totals += [sum([known[p] for p in parts]) for parts in split]
-            yield pa.array(totals, pa.int64())
+            counts, parts = part_encoder("counts", shared, terminal_counts)(batch)
+            total = np.append(0, np.cumsum(counts, dtype=np.int64))
+            yield pa.array(np.diff(total[np.append(0, np.cumsum(parts))]))
 
     return F.arrow_udf(count, "bigint")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain
 
@@ -21,56 +21,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tabscore.llm.parts import PartEncoder
 from tabscore.llm.storage import stored
 from tabscore.llm.wavelet import WaveletMatrix
-from tabscore.llm.words import text_buffer
 from tabscore.sources.tables import read_table
 
 END_ID = 0
 SHARD_TOKENS = 4 << 20
-CACHED = 400_000
-PARTS = re.compile(r"\s*\S+|\s+")
 
 
-class Encoder:
-    """A byte-level BPE tokenizer that encodes each distinct part of the texts once.
+_ENCODERS: dict[int, Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]] = {}
 
-    Such a tokenizer never joins a character with white space after it, so a text may be cut
-    in front of white space. Texts with a special token's string or one of the control
-    characters that Python alone counts as white space are encoded whole.
-    """
 
-    def __init__(self, definition: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.model = Tokenizer.from_str(definition)
-        self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, column: pa.Array) -> list[bytes]:
-        """Little-endian 32-bit ids of each text; null texts have none."""
-        data, offsets = text_buffer(column)
-        odd = data[offsets[0]:offsets[-1]]
-        odd = bool(((odd >= 0x1C) & (odd <= 0x1F)).any())
-        texts, out = [t or "" for t in column.to_pylist()], []
-        for low in range(0, len(texts), 500):
-            split = [[t] if odd or any(s in t for s in self.special) else PARTS.findall(t) for t in texts[low:low + 500]]
-            if len(self.known) > CACHED:
-                self.known.clear()
-            new = list(set(chain.from_iterable(split)) - self.known.keys())
-            for part, found in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, dtype="<u4").tobytes()
-            out += [b"".join([self.known[p] for p in parts]) for parts in split]
-        return out
-
-
-_ENCODERS: dict[int, Encoder] = {}
-
-
-def _encoder(definition: Broadcast) -> Encoder:
-    """One encoder per worker process and tokenizer."""
-    name = zlib.crc32(definition.value.encode())
+def bpe_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """This worker's function from a text column to all ids in order and their number in each text.
+
+    A byte-level BPE tokenizer never joins a character with white space after it, so texts
+    are cut in front of white space and each distinct part is encoded once. Texts with the
+    string of a special token are cut the same way, since that has no white space in it.
+    """
+    name = zlib.crc32(definition.encode())
     if name not in _ENCODERS:
-        _ENCODERS[name] = Encoder(definition.value)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        model = Tokenizer.from_str(definition)
+        if any(re.search(r"\s", t.content) or t.lstrip or t.rstrip for t in model.get_added_tokens_decoder().values()):
+            raise ValueError("special tokens with white space in or around them are not supported")
+
+        def encode(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            found = [e.ids for e in model.encode_batch_fast(parts, add_special_tokens=False)]
+            count = np.fromiter(map(len, found), np.int64, len(found))
+            return np.fromiter(chain.from_iterable(found), np.int32, count.sum()), count
+
+        _ENCODERS[name] = PartEncoder(encode, blanks=b"\x20\x09\x0a\x0b\x0c\x0d")
     return _ENCODERS[name]
 
 
@@ -92,32 +74,31 @@ def write_shards(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
 
 
 def _shards(batches: Iterable[pa.RecordBatch], definition: Broadcast, shard_tokens: int) -> Iterator[pa.RecordBatch]:
-    encoder, part, shard = _encoder(definition), TaskContext.get().partitionId(), 0
-    end = np.array([END_ID], dtype="<u4").tobytes()
+    encode, part, shard = bpe_encoder(definition.value), TaskContext.get().partitionId(), 0
     keys: list = []
-    held: list[bytes] = []
+    held: list[np.ndarray] = []
     size, kind = 0, None
 
     def packed() -> pa.RecordBatch:
-        ids = np.frombuffer(b"".join(held), dtype="<u4")
-        narrow = ids.astype(np.uint16) if ids.max() < 1 << 16 else ids
+        ids = np.concatenate(held)
+        ids = ids.astype(np.uint16 if ids.max() < 1 << 16 else np.uint32)
         return pa.RecordBatch.from_arrays(
             [pa.array([part], pa.int32()), pa.array([shard], pa.int32()), pa.array([keys], pa.list_(kind)),
-             pa.array([[len(h) // 4 for h in held]], pa.list_(pa.int64())), pa.array([len(ids)], pa.int64()),
-             pa.array([WaveletMatrix.build(narrow).to_bytes()], pa.binary())],
+             pa.array([[len(h) for h in held]], pa.list_(pa.int64())), pa.array([len(ids)], pa.int64()),
+             pa.array([WaveletMatrix.build(ids).to_bytes()], pa.binary())],
             names=["part", "shard", "keys", "lengths", "n_tokens", "data"])
 
     for batch in batches:
         kind = batch.column("key").type
-        for low in range(0, batch.num_rows, 1000):
-            piece = batch.slice(low, 1000)
-            for key, ids in zip(piece.column("key").to_pylist(), encoder.encode(piece.column("text"))):
-                keys.append(key)
-                held.append(ids + end)
-                size += len(held[-1]) // 4
-                if size >= shard_tokens:
-                    yield packed()
-                    keys, held, size, shard = [], [], 0, shard + 1
+        ids, counts = encode(batch.column("text"))
+        stops = np.cumsum(counts)
+        for key, a, b in zip(batch.column("key").to_pylist(), (stops - counts).tolist(), stops.tolist()):
+            keys.append(key)
+            held.append(np.append(ids[a:b], END_ID))
+            size += len(held[-1])
+            if size >= shard_tokens:
+                yield packed()
+                keys, held, size, shard = [], [], 0, shard + 1
     if held:
         yield packed()
 

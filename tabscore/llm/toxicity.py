@@ -91,12 +91,14 @@ def _train(rows: pd.DataFrame, prior: float) -> pd.DataFrame:
         return pd.DataFrame({"names": [[]], "weights": [[]], "bias": [-10.0]})
     names, place = np.unique(np.concatenate(texts), return_inverse=True)
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    in_known = np.bincount(place[positive[owner]], minlength=len(names)) / positive.sum()
-    in_other = np.bincount(place[~positive[owner]], minlength=len(names)) / (~positive).sum()
-    spread = np.sqrt(np.maximum(in_other, 1 / len(texts)) / positive.sum())
-    surplus = (in_known - in_other) / spread
-    chosen = np.sort(np.argsort(-surplus, kind="stable")[:FEATURES])
-    chosen = chosen[surplus[chosen] > 4]
+    in_known = np.bincount(place[positive[owner]], minlength=len(names))
+    in_other = np.bincount(place[~positive[owner]], minlength=len(names))
+    # Likelihood that a feature is as common in both kinds, against the observed counts; there are many features.
+    fair = (in_known + in_other) / len(texts)
+    surprise = (in_known * np.log(np.maximum(in_known, 1) / (fair * positive.sum()))
+                + in_other * np.log(np.maximum(in_other, 1) / (fair * (~positive).sum())))
+    chosen = np.flatnonzero((in_known > fair * positive.sum()) & (surprise > np.log(len(names))))
+    chosen = np.sort(chosen[np.argsort(-surprise[chosen], kind="stable")[:FEATURES]])
     column = np.full(len(names), -1)
     column[chosen] = np.arange(len(chosen))
     used = column[place] >= 0
@@ -121,7 +123,8 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Callable[[Column], Column], k
     other = first(docs.where(learn(F.col(key))), UNLABELLED).distinct()
     chosen = known.withColumn("positive", F.lit(True)).unionByName(other.withColumn("positive", F.lit(False)))
     sample = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text")).join(F.broadcast(chosen), "id")
-    trained = sample.withColumn("model", F.pmod(F.xxhash64("id", F.lit("model")), F.lit(MODELS))).groupBy("model").applyInPandas(
+    models = max(1, min(MODELS, known.count() // 500))
+    trained = sample.withColumn("model", F.pmod(F.xxhash64("id", F.lit("model")), F.lit(models))).groupBy("model").applyInPandas(
         partial(_train, prior=min(max(prior, 1e-3), 0.9)), "names array<bigint>, weights array<double>, bias double")
     return [Classifier(np.array(r.names, dtype=np.int64).view(U64), np.array(r.weights, dtype=np.float64), r.bias)
             for r in trained.collect()]

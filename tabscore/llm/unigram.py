@@ -9,9 +9,7 @@ the best-scoring way to end there. Characters without a piece fall back to their
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,13 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tabscore.llm.parts import PartEncoder
 from tabscore.sources.tables import read_table
 
 MARKER = "▁"
 UNUSED = -1e8
 UNKNOWN_PENALTY = 10.0
-PARTS = re.compile(" +[^ ]*")
-CACHED = 400_000
 CELLS = 1 << 20
 
 
@@ -127,14 +124,14 @@ def build_pieces(usable: dict[str, int], scores: np.ndarray, data: list[bytes],
 def advance(pieces: Pieces, states: np.ndarray, behind: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Read one more character in every row.
 
-    ``states[:, j]`` is the trie state of the piece opened ``j`` characters ago and
-    ``behind[:, j]`` the best score up to its start. Returns the new states, the best score
-    of a segmentation that ends here, the length of its last piece and that piece, -1 if
-    it is an unknown character. The longest piece wins ties.
+    ``states[:, j]`` is the trie state of the piece opened ``j + 1`` characters ago and
+    ``behind[:, j]`` the best score up to ``j`` characters ago. Both have a column for each
+    character read so far, up to the length of the longest piece. Returns the new states,
+    the best score of a segmentation that ends here, the length of its last piece and that
+    piece, -1 if it is an unknown character. The longest piece wins ties.
     """
-    opened = np.empty_like(states)
-    opened[:, 0] = 1
-    opened[:, 1:] = states[:, :-1]
+    opened = np.ones((len(states), behind.shape[1]), dtype=np.int32)
+    opened[:, 1:] = states[:, :behind.shape[1] - 1]
     to = pieces.base[opened] + codes[:, None]
     opened = np.where(pieces.check[to] == opened, to, 0)
     ended = pieces.piece[opened]
@@ -146,62 +143,70 @@ def advance(pieces: Pieces, states: np.ndarray, behind: np.ndarray, codes: np.nd
     return opened, total[rows, last], last + 1, ended[rows, last]
 
 
-def segment(pieces: Pieces, parts: list[str]) -> list[np.ndarray]:
-    """Ids of the best-scoring segmentation of each part, whose spaces are markers already."""
-    order = sorted(range(len(parts)), key=lambda i: -len(parts[i]))
-    out: list[np.ndarray] = [np.zeros(0, np.int32)] * len(parts)
-    a = 0
-    while a < len(order) and parts[order[a]]:
-        width = len(parts[order[a]])
-        b = min(len(order), a + max(1, CELLS // (width * pieces.longest)))
-        for i, ids in zip(order[a:b], _segment(pieces, [parts[i] for i in order[a:b]], width)):
-            out[i] = ids
+def segment(pieces: Pieces, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Best-scoring segmentation of parts whose spaces are markers already: all ids in order, and their number in each."""
+    lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+    order = np.argsort(-lengths, kind="stable")
+    ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    a, filled = 0, int((lengths > 0).sum())
+    while a < filled:
+        b = min(filled, a + max(1, CELLS // (int(lengths[order[a]]) * pieces.longest)))
+        found, count = _segment(pieces, [parts[i] for i in order[a:b].tolist()], lengths[order[a:b]])
+        ids.append(found)
+        counts.append(count)
         a = b
-    return out
+    count, start = np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64)
+    count[order[:filled]] = np.concatenate(counts)
+    start[order] = np.cumsum(count[order]) - count[order]
+    return np.concatenate(ids)[np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())], count
 
 
-def _segment(pieces: Pieces, parts: list[str], width: int) -> Iterator[np.ndarray]:
+def _segment(pieces: Pieces, parts: list[str], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Segment parts that come longest first."""
-    n = len(parts)
-    lengths = np.array([len(p) for p in parts])
+    n, width = len(parts), int(lengths[0])
     points = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     start = np.cumsum(lengths) - lengths
-    states = np.zeros((n, pieces.longest), dtype=np.int32)
-    behind = np.full((n, pieces.longest), -np.inf)
-    behind[:, 0] = 0
+    states, behind = np.zeros((n, 0), dtype=np.int32), np.zeros((n, 1))
     size, piece = np.zeros((width, n), np.int32), np.zeros((width, n), np.int32)
     live = n
     for d in range(width):
         live = int(np.searchsorted(-lengths[:live], -d, "left"))
         states, best, size[d, :live], piece[d, :live] = advance(
             pieces, states[:live], behind[:live], pieces.code[points[start[:live] + d]])
-        behind = np.concatenate([best[:, None], behind[:live, :-1]], axis=1)
+        behind = np.concatenate([best[:, None], behind[:live, :pieces.longest - 1]], axis=1)
     steps = []
     at, rows = lengths.copy(), np.arange(n)
     while len(rows):
         steps.append((rows, piece[at[rows] - 1, rows], at[rows] - 1))
         at[rows] -= size[at[rows] - 1, rows]
         rows = rows[at[rows] > 0]
-    row = np.concatenate([s[0] for s in steps[::-1]])
-    ids, last = np.concatenate([s[1] for s in steps[::-1]]), np.concatenate([s[2] for s in steps[::-1]])
+    row, ids, last = (np.concatenate([s[k] for s in steps[::-1]]) for k in range(3))
     in_order = np.argsort(row, kind="stable")
     row, ids, last = row[in_order], ids[in_order], last[in_order]
-    for i, (a, b) in enumerate(zip(*(np.searchsorted(row, np.arange(n) + k) for k in (0, 1)))):
-        if (ids[a:b] < 0).any():
-            spelled = ([x] if x >= 0 else spell(pieces, parts[i][k]) for x, k in zip(ids[a:b].tolist(), last[a:b].tolist()))
-            yield np.fromiter(chain.from_iterable(spelled), np.int32)
-        else:
-            yield ids[a:b]
+    ids, count = spell(pieces, ids, points[start[row] + last])
+    return ids, np.bincount(row, weights=count, minlength=n).astype(np.int64)
 
 
-def spell(pieces: Pieces, letter: str) -> list[int]:
-    """Ids of a character that is no piece: its bytes, or the unknown id if the model has no bytes."""
-    return [pieces.byte_ids[b] for b in letter.encode()] if pieces.byte_ids else [pieces.unknown_id]
+def spell(pieces: Pieces, ids: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Put the ids of its bytes for each character without a piece, or the unknown id if the model has no bytes.
 
-
-def parts_of(text: str) -> list[str]:
-    """The text with a space put before it, cut in front of each run of spaces; nothing for an empty text."""
-    return PARTS.findall(" " + text) if text else []
+    ``points`` holds a code point for each id. Also returns how many ids each one became.
+    """
+    count = np.ones(len(ids), dtype=np.int64)
+    missing = np.flatnonzero(ids < 0)
+    if not pieces.byte_ids:
+        return np.where(ids < 0, pieces.unknown_id, ids), count
+    point = points[missing].astype(np.int64)
+    size = 1 + (point > 0x7F) + (point > 0x7FF) + (point > 0xFFFF)
+    count[missing] = size
+    out, at = np.repeat(ids, count), (np.cumsum(count) - count)[missing]
+    byte_ids = np.array(pieces.byte_ids)
+    lead = np.array([0, 0, 0xC0, 0xE0, 0xF0])
+    for k in range(4):
+        here = size > k
+        bits = point[here] >> 6 * (size[here] - 1 - k)
+        out[at[here] + k] = byte_ids[bits | lead[size[here]] if k == 0 else bits & 0x3F | 0x80]
+    return out, count
 
 
 def decode(pieces: Pieces, ids: Iterable[int]) -> str:
@@ -214,15 +219,17 @@ def decode(pieces: Pieces, ids: Iterable[int]) -> str:
     return text[1:] if text.startswith(" ") else text
 
 
-_KNOWN: dict[tuple[str, str], dict[str, bytes]] = {}
+_ENCODERS: dict[tuple, PartEncoder] = {}
 
 
-def remembered(kind: str, shared: Broadcast) -> dict:
-    """What earlier batches and tasks of this worker found out with the same vocabulary; bounded."""
-    known = _KNOWN.setdefault((kind, str(shared._path or id(shared))), {})
-    if len(known) > CACHED:
-        known.clear()
-    return known
+def part_encoder(kind: str, shared: Broadcast, encode: Callable[[Pieces, list[str]], tuple[np.ndarray, np.ndarray]]) -> PartEncoder:
+    """This worker's encoder for one broadcast vocabulary, with what it has learnt so far."""
+    name = (kind, shared.value.score.tobytes())
+    if name not in _ENCODERS:
+        _ENCODERS.clear()
+        marked = lambda parts: encode(shared.value, [p.replace(" ", MARKER) for p in parts])
+        _ENCODERS[name] = PartEncoder(marked, blanks=b" ", head=" ")
+    return _ENCODERS[name]
 
 
 def encoder(spark: SparkSession, model_file: str) -> Callable[[Column], Column]:
@@ -231,16 +238,8 @@ def encoder(spark: SparkSession, model_file: str) -> Callable[[Column], Column]:
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts, done = batch.to_pylist(), []
-            for low in range(0, len(texts), 500):
-                split = [parts_of(t or "") for t in texts[low:low + 500]]
-                known = remembered("ids", shared)
-                new = list(set(chain.from_iterable(split)) - known.keys())
-                found = segment(shared.value, [p.replace(" ", MARKER) for p in new])
-                known.update(zip(new, (ids.astype(np.int32).tobytes() for ids in found)))
-                done += [b"".join([known[p] for p in parts]) for parts in split]
-            offsets = np.cumsum([0, *(len(d) // 4 for d in done)])
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(done), np.int32)))
+            ids, counts = part_encoder("ids", shared, segment)(batch)
+            yield pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids))
 
     return F.arrow_udf(encode, "array<int>")
 

@@ -31,7 +31,7 @@ class WaveletMatrix:
         for bit in range(int(ids.max()).bit_length() - 1 if len(ids) else -1, -1, -1):
             ones = (ids >> bit & 1).astype(bool)
             planes.append(np.packbits(ones))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([ids[np.flatnonzero(~ones)], ids[np.flatnonzero(ones)]])
         return cls(size, planes)
 
     def to_bytes(self) -> bytes:
@@ -119,11 +119,13 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence, as unsigned 32-bit integers."""
-        values = np.zeros(self.size, dtype=np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        values = np.zeros(self.size, dtype=kind)
         for bit, level in enumerate(range(len(self.planes) - 1, -1, -1)):
-            ones = np.unpackbits(self.planes[level], count=self.size).astype(bool)
+            ones = np.unpackbits(self.planes[level], count=self.size).view(bool)
+            values[self.zeros[level]:] |= kind(1 << bit)
             above = np.empty_like(values)
-            above[~ones] = values[:self.zeros[level]]
-            above[ones] = values[self.zeros[level]:] | np.uint32(1 << bit)
+            above[np.flatnonzero(~ones)] = values[:self.zeros[level]]
+            above[np.flatnonzero(ones)] = values[self.zeros[level]:]
             values = above
-        return values
+        return values.astype(np.uint32)

@@ -8,6 +8,7 @@ between words, so temporary arrays stay small however long a text is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -80,6 +81,19 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
+def hash_spans(piece: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each span, after mapping them through ``fold``."""
+    return _span_hasher(piece, fold)(starts, ends)
+
+
+def _span_hasher(piece: np.ndarray, fold: np.ndarray) -> Callable[..., np.ndarray]:
+    power, inverse = _tables(len(piece) + 1)
+    total = np.zeros(len(piece) + 1, dtype=U64)
+    np.cumsum((fold[piece].astype(U64) + U64(1)) * power[:len(piece)], out=total[1:])
+    return lambda starts, ends, salt=0: mix(
+        (total[ends] - total[starts]) * inverse[starts] + (U64(salt << 32) if salt else (ends - starts).astype(U64)))
+
+
 def _cut(data: np.ndarray, offsets: np.ndarray, lo: int, end: int, is_word: np.ndarray) -> int:
     """End of the piece that starts at ``lo``: a row's end or a place just after a separator."""
     hi = lo + PIECE
@@ -129,16 +143,11 @@ def hash_words(column: pa.Array, is_word: np.ndarray = LETTERS_AND_DIGITS, fold:
         after[:-1] = inside[1:]
         ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
         if len(starts):
-            power, inverse = _tables(n + 1)
-            total = np.zeros(n + 1, dtype=U64)
-            np.cumsum((fold[piece].astype(U64) + U64(1)) * power[:n], out=total[1:])
-            back = inverse[starts]
-            at_start = total[starts]
-            hashes.append(mix((total[ends] - at_start) * back + (ends - starts).astype(U64)))
+            hashed = _span_hasher(piece, fold)
+            hashes.append(hashed(starts, ends))
             places.append(starts + lo)
             for k, size in enumerate(prefixes):
-                stop = np.minimum(starts + size, ends)
-                heads[k].append(mix((total[stop] - at_start) * back + U64(size << 32)))
+                heads[k].append(hashed(starts, np.minimum(starts + size, ends), size))
         lo = hi
     place = np.concatenate(places) if places else np.zeros(0, np.int64)
     join = lambda parts: np.concatenate(parts) if parts else np.zeros(0, U64)

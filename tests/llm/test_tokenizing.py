@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tabscore.llm import unigram
-from tabscore.llm.token_counts import count_tokens, token_counter
+from tabscore.llm.token_counts import terminal_counts, token_counter
 from tabscore.llm.token_store import read_shards, write_shards
 from tabscore.llm.wavelet import WaveletMatrix
 from tests.llm.texts import corpus, frame
@@ -59,8 +59,7 @@ def unigram_file(tmp_path_factory):
 
 
 def ids_of(pieces, text):
-    parts = [p.replace(" ", unigram.MARKER) for p in unigram.parts_of(text)]
-    return [int(i) for ids in unigram.segment(pieces, parts) for i in ids]
+    return unigram.segment(pieces, [unigram.MARKER + text.replace(" ", unigram.MARKER)])[0].tolist() if text else []
 
 
 def test_viterbi_scores_equal_the_library(unigram_file):
@@ -81,6 +80,8 @@ def test_decoding_gives_the_text_back(spark):
     out = frame(spark, rows, extra=True).select("doc_id", "text", encode("text").alias("ids"))
     out = out.select("doc_id", "text", "ids", decode("ids").alias("back")).collect()
     assert len(out) == len(rows) and all(r.back == (r.text or "") for r in out)
+    pieces = unigram.read_pieces(PIECE_FILE)
+    assert all(r.ids == ids_of(pieces, r.text or "") for r in out if len(r.text or "") < 3000)
     counts = frame(spark, rows).select("doc_id", token_counter(spark, PIECE_FILE)("text").alias("n")).collect()
     assert {r.doc_id: r.n for r in counts} == {r.doc_id: len(r.ids) for r in out}
     assert frame(spark, []).select(encode("text"), token_counter(spark, PIECE_FILE)("text")).collect() == []
@@ -90,7 +91,7 @@ def test_counts_follow_shared_prefixes():
     pieces = unigram.read_pieces(PIECE_FILE)
     rng = random.Random(3)
     parts = [unigram.MARKER + "".join(rng.choice("theraion🎉ñ") for _ in range(rng.randint(0, 12))) for _ in range(3000)]
-    assert count_tokens(pieces, parts) == {p: len(ids) for p, ids in zip(parts, unigram.segment(pieces, parts))}
+    assert terminal_counts(pieces, parts)[0].tolist() == unigram.segment(pieces, parts)[1].tolist()
 
 
 def test_wavelet_matrix_queries():
