@@ -42,21 +42,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
                     threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
     """Class of near-duplicate texts and number of links of every row.
 
-    Returns ``<key>, class_id, n_links, n_copies``. Two texts are linked when the Jaccard
+    Returns ``<key>, class_id, n_links, n_copies, text_hash``. Two texts are linked when the Jaccard
     similarity of their sets of ``words``-word shingles is at least ``threshold``; a class
     is a connected group, named after its smallest key. ``n_links`` counts the other
     different shingle sets a text is linked to, ``n_copies`` the rows with the same set.
+    ``text_hash`` tells apart texts that share a key.
 
     A text with fewer words has one shingle made of all of them. Null, empty and wordless
     texts are alone in their class. Rows with a null key take part, but only name a class
     when every row in it has a null key; the class is null then. Other columns are ignored.
     """
-    docs = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
+    docs = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"), F.xxhash64(text).alias("text_hash"))
     id_type = docs.schema["id"].dataType.simpleString()
     runs = _runs_needed(threshold, recall)
     sets = stored(docs.mapInArrow(
         partial(_signatures, words=words, runs=runs, threshold=threshold),
-        f"id {id_type}, set_id bigint, size int, tokens binary, paths array<bigint>"), "sets")
+        f"id {id_type}, text_hash bigint, set_id bigint, size int, tokens binary, paths array<bigint>"), "sets")
     distinct = stored(sets.where("set_id is not null").groupBy("set_id").agg(
         F.min("id").alias("id"), F.count("*").alias("n_copies"), F.first("size").alias("size"),
         F.first("tokens").alias("tokens"), F.first("paths").alias("paths")), "distinct-sets")
@@ -65,10 +66,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     named = distinct.select("set_id", "id", "n_copies").join(links, "id", "left").select(
         "set_id", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         "n_copies")
-    return sets.select("id", "set_id").join(named, "set_id", "left").select(
+    return sets.select("id", "text_hash", "set_id").join(named, "set_id", "left").select(
         F.col("id").alias(key), F.when(F.col("set_id").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-        F.coalesce("n_copies", F.lit(1)).cast("bigint").alias("n_copies"))
+        F.coalesce("n_copies", F.lit(1)).cast("bigint").alias("n_copies"), "text_hash")
 
 
 def _runs_needed(threshold: float, recall: float) -> int:
@@ -108,9 +109,9 @@ def _signatures(batches: Iterable[pa.RecordBatch], words: int, runs: int, thresh
         order = np.argsort(row, kind="stable")
         offsets = np.searchsorted(row[order], np.arange(n + 1)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(ids.view(np.int64), mask=sizes == 0), pa.array(sizes), binary_rows(tokens),
+            [batch.column("id"), batch.column("text_hash"), pa.array(ids.view(np.int64), mask=sizes == 0), pa.array(sizes), binary_rows(tokens),
              pa.ListArray.from_arrays(pa.array(offsets), pa.array(path[order]))],
-            names=["id", "set_id", "size", "tokens", "paths"])
+            names=["id", "text_hash", "set_id", "size", "tokens", "paths"])
 
 
 def _candidate_links(distinct: DataFrame, threshold: float, id_type: str) -> DataFrame:
@@ -269,4 +270,4 @@ def _smallest_reached(linked: np.ndarray) -> np.ndarray:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class and number of links of every document at five words and a similarity of 0.8."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates(read_table(spark, folder, "documents")).drop("text_hash")
