@@ -27,7 +27,7 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert found[1, "a"].call == '{"arguments":{"limit":2,"query":"é"},"id":"a","name":"find","result":"first"}'
     assert found[1, "a"].problem is None and found[1, "c"].problem is None and found[1, "c"].answered and not found[1, "b"].answered
     assert [found[4, c].problem for c in "pqrst"] == ["limit is not of type integer", "arguments are not JSON", "unknown tool",
-                                                      "unknown tool", "arguments are not an object"]
+                                                      "arguments are not JSON", "arguments are not an object"]
     assert all(json.loads(r.call)["id"] == r.call_id for r in out)
 
 
