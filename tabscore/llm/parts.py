@@ -15,7 +15,8 @@ import pyarrow as pa
 from tabscore.llm.words import AS_IS, PIECE, hash_spans, mix, text_buffer
 
 U64 = np.uint64
-REMEMBERED = 2_500_000
+REMEMBERED = 1_500_000
+ROWS = 2000
 SLOT_BITS = 22
 _MAYBE_BLANK = np.zeros(256, dtype=bool)
 _MAYBE_BLANK[[*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = True
@@ -86,6 +87,10 @@ class PartEncoder:
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The values of all texts in order, and the number of values of each; null texts have none."""
+        done = [self._encode_rows(column.slice(low, ROWS)) for low in range(0, max(1, len(column)), ROWS)]
+        return np.concatenate([d[0] for d in done]), np.concatenate([d[1] for d in done])
+
+    def _encode_rows(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_buffer(column)
         start, named = self._parts(data, offsets)
         if not len(start):
@@ -110,7 +115,7 @@ class PartEncoder:
         stop = np.append(start[1:], offsets[-1])[sample]
         start = start[sample]
         first = offsets[np.searchsorted(offsets, start)] == start if self.head else np.zeros(len(start), bool)
-        raw = data.tobytes() if len(data) < 1 << 26 else data.data
+        raw = data.data
         parts = [(self.head if f else "") + str(raw[a:b], "utf-8", "replace")
                  for a, b, f in zip(start.tolist(), stop.tolist(), first.tolist())]
         values, count = self.encode(parts)

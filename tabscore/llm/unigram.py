@@ -9,16 +9,18 @@ the best-scoring way to end there. Characters without a piece fall back to their
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tabscore.llm.arrow import binary_slices
 from tabscore.llm.parts import PartEncoder
 from tabscore.sources.tables import read_table
 
@@ -26,6 +28,7 @@ MARKER = "▁"
 UNUSED = -1e8
 UNKNOWN_PENALTY = 10.0
 CELLS = 1 << 20
+ROWS = 1000
 
 
 class Pieces(NamedTuple):
@@ -209,14 +212,27 @@ def spell(pieces: Pieces, ids: np.ndarray, points: np.ndarray) -> tuple[np.ndarr
     return out, count
 
 
-def decode(pieces: Pieces, ids: Iterable[int]) -> str:
-    """Text of a sequence of ids: bytes are joined, markers become spaces, the first space goes.
+def decode(pieces: Pieces, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Texts of sequences of ids, ``counts`` of them each: pieces and bytes joined, without the space put first.
 
-    A marker character in the original text comes back as a space.
+    A marker character in the original text comes back as a space. Bytes that are not UTF-8
+    become replacement characters.
     """
-    data = pieces.data
-    text = b"".join([data[i] for i in ids]).decode("utf-8", "replace").replace(MARKER, " ")
-    return text[1:] if text.startswith(" ") else text
+    spelled = [d.replace(MARKER.encode(), b" ") for d in pieces.data]
+    length = np.array([len(d) for d in spelled])
+    start, pool = np.cumsum(length) - length, np.frombuffer(b"".join(spelled), dtype=np.uint8)
+    stop = np.cumsum(length[ids])
+    out = pool[np.repeat(start[ids] - stop + length[ids], length[ids]) + np.arange(stop[-1] if len(stop) else 0)]
+    offsets = np.append(0, stop)[np.append(0, np.cumsum(counts))]
+    first = offsets[:-1][np.diff(offsets) > 0]
+    keep = np.ones(len(out), dtype=bool)
+    keep[first[out[first] == 0x20]] = False
+    offsets = np.append(0, np.cumsum(keep))[offsets]
+    texts = binary_slices(out[keep], offsets)
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
 
 
 _ENCODERS: dict[tuple, PartEncoder] = {}
@@ -250,7 +266,13 @@ def decoder(spark: SparkSession, model_file: str) -> Callable[[Column], Column]:
 
     def decode_column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([None if ids is None else decode(shared.value, ids) for ids in batch.to_pylist()], pa.string())
+            done = []
+            for low in range(0, max(1, len(batch)), ROWS):
+                rows = batch.slice(low, ROWS)
+                counts = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+                texts = decode(shared.value, rows.flatten().to_numpy(zero_copy_only=False), counts)
+                done.append(pc.if_else(rows.is_valid(), texts, pa.scalar(None, pa.string())))
+            yield pa.concat_arrays(done)
 
     return F.arrow_udf(decode_column, "string")
 
