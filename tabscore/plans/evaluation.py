@@ -122,7 +122,7 @@ def evaluate_registered_models(spark: SparkSession, folder: str) -> DataFrame:
     s = scored_by_all_models(spark, folder).select("model_name", "target", "prediction", "score").persist()
     counts = M.with_ratios(M.confusion_counts(s, ["model_name"]))
     auc = M.roc_auc(s, ["model_name"], "target", "score").select("model_name", "roc_auc")
-    return counts.join(auc, "model_name")
+    return counts.drop("n").join(auc, "model_name")
 
 
 def leaderboard(spark: SparkSession, folder: str, metric: str = "roc_auc") -> DataFrame:

@@ -166,7 +166,7 @@ def grid_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def _candidate_list(cands: DataFrame) -> list[tuple[str, int, int, dict]]:
     # A tuning grid is a configuration: a few dozen candidates, read once on the driver.
-    rows = cands.orderBy("family_order", "candidate").limit(10_000).collect()
+    rows = cands.orderBy("family_order", "candidate").collect()
     return [(r["family"], r["family_order"], r["candidate"], dict(r["params"])) for r in rows]
 
 

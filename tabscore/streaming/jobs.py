@@ -26,7 +26,6 @@ from tabscore.sources.tables import output_root
 from tabscore.spec import FEATURE_ORDER
 
 # Requests arrive up to six hours late; the de-duplication state outlives that with margin.
-REQUEST_WATERMARK = "12 hours"
 LOG_WATERMARK = "6 hours"
 # Latency bucket bounds in seconds of the live p95 panel (+Inf after the last).
 PANEL_BOUNDS = (0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0,
@@ -62,18 +61,34 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def scored_requests(stream: DataFrame, model: ServingModel) -> DataFrame:
-    """Distinct requests decoded, validated and scored, with received_ts and parsed inputs."""
-    uniq = stream.withWatermark("received_ts", REQUEST_WATERMARK).dropDuplicates(["request_id", "received_ts"])
-    checked = R.with_rules(R.decoded(uniq, ["request_id", "received_ts"]))
+    """Requests decoded, validated and scored, with received_ts and parsed inputs."""
+    checked = R.with_rules(R.decoded(stream, ["request_id", "received_ts"]))
     cols = _score_columns(model, F.size("failures") == 0)
     return checked.select("request_id", "received_ts", *FEATURE_ORDER, *cols)
 
 
-def run_available(df: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet", mode: str = "append") -> None:
-    """Process everything available now into ``sink`` and stop; a later call resumes."""
-    q = (df.writeStream.format(fmt).outputMode(mode).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start(sink))
-    q.awaitTermination()
+def append_once(spark: SparkSession, scored: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+    """Write each available request to ``sink`` once, however late it comes, and read the table.
+
+    A batch drops its own copies and those that other batches have written for the same
+    days; copies of a request share ``received_ts``. It has a folder of its own, which a
+    replay after a failure overwrites.
+    """
+    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in scored.schema)}, batch bigint, day date"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["request_id"]).withColumn("day", F.to_date("received_ts"))
+        days = [r.day for r in rows.select("day").distinct().collect()]
+        if batch_id:
+            written = batch.sparkSession.read.schema(schema).parquet(sink)
+            others = written.where((F.col("batch") != batch_id) & F.col("day").isin(days))
+            rows = rows.join(others.select("request_id"), "request_id", "left_anti")
+        rows.write.mode("overwrite").partitionBy("day").parquet(f"{sink}/batch={batch_id}")
+
+    query = (scored.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.schema(schema).parquet(sink).drop("batch", "day")
 
 
 def score_request_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -84,9 +99,10 @@ def score_request_stream(spark: SparkSession, folder: str, out_dir: str | None =
     for _ in range(restarts + 1):
         model = serving_model(spark, folder)  # read once per query start
         scored = scored_requests(file_stream(spark, src, 1), model)
-        run_available(scored.select("request_id", "status", "prediction", "label", "probability", "model_used"),
-                      f"{out}/stream_responses", f"{out}/_checkpoints/stream_responses")
-    return spark.read.parquet(f"{out}/stream_responses")
+        written = append_once(
+            spark, scored.select("request_id", "received_ts", "status", "prediction", "label", "probability", "model_used"),
+            f"{out}/responses", f"{out}/_checkpoints/responses")
+    return written.drop("received_ts")
 
 
 def prediction_log(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -97,9 +113,9 @@ def prediction_log(spark: SparkSession, folder: str, out_dir: str | None = None,
     for _ in range(restarts + 1):
         model = serving_model(spark, folder)
         scored = scored_requests(file_stream(spark, src, 1), model).filter(F.col("status") == 200)
-        run_available(scored.select("request_id", "received_ts", *FEATURE_ORDER, "prediction", "probability"),
-                      f"{out}/prediction_log_stream", f"{out}/_checkpoints/prediction_log_stream")
-    return spark.read.parquet(f"{out}/prediction_log_stream")
+        written = append_once(spark, scored.select("request_id", "received_ts", *FEATURE_ORDER, "prediction", "probability"),
+                              f"{out}/predictions", f"{out}/_checkpoints/predictions")
+    return written
 
 
 def _p95(total: Column, counts: list[Column]) -> Column:
@@ -119,16 +135,16 @@ def _p95(total: Column, counts: list[Column]) -> Column:
 def panel_windows(stream: DataFrame) -> DataFrame:
     """Sliding five-minute windows ending every 5 s, covering (end - 5 min, end], per handler."""
     uniq = stream.withWatermark("ts", LOG_WATERMARK).dropDuplicates(["req_id", "ts"])
-    # Spark windows are [start, end); shifting by one microsecond makes them (start, end].
-    shifted = uniq.withColumn("_t", F.col("ts") - F.expr("INTERVAL 1 MICROSECOND"))
+    # Spark windows are [start, end); starting them one microsecond later makes them (start, end]. The window
+    # must be on ts itself, or it loses the watermark and its state is kept for ever.
     lat = F.col("latency_s")
-    agg = shifted.groupBy(F.window("_t", "5 minutes", "5 seconds").alias("w"), "handler").agg(
+    agg = uniq.groupBy(F.window("ts", "5 minutes", "5 seconds", "1 microsecond").alias("w"), "handler").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if((F.col("status") >= 500) & (F.col("status") <= 599)).alias("errors"),
         F.count(lat).alias("n_lat"),
         *[F.count_if(lat <= b).alias(f"c{i}") for i, b in enumerate(PANEL_BOUNDS)])
     counts = [F.col(f"c{i}") for i in range(len(PANEL_BOUNDS))]
-    return agg.select(F.col("w.end").alias("window_end"), "handler", "requests",
+    return agg.select((F.col("w.end") - F.expr("INTERVAL 1 MICROSECOND")).alias("window_end"), "handler", "requests",
                       (F.col("requests") / 300.0).alias("request_rate"),
                       (F.col("errors") / 300.0).alias("error_rate"),
                       _p95(F.col("n_lat"), counts).alias("p95_latency"))

@@ -31,8 +31,6 @@ CASES = [
 def test_matches_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     df = job(spark, folder)
-    if job is E.evaluate_registered_models:
-        df = df.drop("n")
     check(df, folder, sql)
 
 
