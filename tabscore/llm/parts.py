@@ -15,9 +15,9 @@ import pyarrow as pa
 from tabscore.llm.words import AS_IS, PIECE, hash_spans, mix, text_buffer
 
 U64 = np.uint64
-REMEMBERED = 1_500_000
-ROWS = 2000
-SLOT_BITS = 22
+REMEMBERED = 800_000
+ROWS = 1000
+SLOT_BITS = 21
 _MAYBE_BLANK = np.zeros(256, dtype=bool)
 _MAYBE_BLANK[[*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = True
 _BEFORE_BLANK = np.zeros(256, dtype=bool)

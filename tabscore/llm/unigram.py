@@ -27,7 +27,7 @@ from tabscore.sources.tables import read_table
 MARKER = "▁"
 UNUSED = -1e8
 UNKNOWN_PENALTY = 10.0
-CELLS = 1 << 20
+CELLS = 1 << 18
 ROWS = 1000
 
 
