@@ -277,13 +277,29 @@ def decoder(spark: SparkSession, model_file: str) -> Callable[[Column], Column]:
     return F.arrow_udf(decode_column, "string")
 
 
+def checked_encoder(spark: SparkSession, model_file: str) -> Callable[[Column], Column]:
+    """Like ``encoder``, but gives ``ids`` and ``round_trip``: whether decoding them gives the text back."""
+    shared = spark.sparkContext.broadcast(read_pieces(model_file))
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            ids, counts = part_encoder("ids", shared, segment)(batch)
+            offsets, same = np.append(0, np.cumsum(counts)), []
+            for low in range(0, max(1, len(batch)), ROWS):
+                rows = counts[low:low + ROWS]
+                texts = decode(shared.value, ids[offsets[low]:offsets[low + len(rows)]], rows)
+                same.append(pc.equal(texts, batch.slice(low, ROWS).fill_null("").cast(pa.string())))
+            yield pa.StructArray.from_arrays(
+                [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)), pa.concat_arrays(same)], names=["ids", "round_trip"])
+
+    return F.arrow_udf(encode, "ids array<int>, round_trip boolean")
+
+
 def encoded_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text back.
 
     The model is ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names, if none is given.
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encode_text, decode_ids = encoder(spark, model_file), decoder(spark, model_file)
-    encoded = read_table(spark, folder, "documents").select("doc_id", "text", encode_text("text").alias("ids"))
-    return encoded.select("doc_id", F.size("ids").alias("n_tokens"),
-                          (decode_ids("ids") == F.coalesce("text", F.lit(""))).alias("round_trip"), "ids")
+    encoded = read_table(spark, folder, "documents").select("doc_id", checked_encoder(spark, model_file)("text").alias("x"))
+    return encoded.select("doc_id", F.size("x.ids").alias("n_tokens"), "x.round_trip", "x.ids")
