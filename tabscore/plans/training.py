@@ -9,9 +9,13 @@ concurrently from a small thread pool, as Spark schedules concurrent jobs side b
 from __future__ import annotations
 
 import json
+import logging
+import math
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,16 +25,17 @@ from tabscore.operators import models as MD
 from tabscore.operators import split as S
 from tabscore.operators.prepare import labelled_exams
 from tabscore.operators.preprocess import Preprocessor
-from tabscore.sources.tables import output_root, read_table
+from tabscore.sources.tables import job_folder, output_root, read_table
 from tabscore.spec import EXAM_SPEC
 
 SEED = 42
 N_FOLDS = 5
 FIT_THREADS = int(os.environ.get("TABSCORE_FIT_THREADS", "8"))
-
-
-def _out(spark: SparkSession, out_dir: str | None) -> str:
-    return (out_dir or f"{output_root(spark)}/tabscore").rstrip("/")
+# Rows of a training partition: about 50 MB of feature vectors.
+ROWS_PER_TASK = 200_000
+# Model families by the time that a fit takes, longest first.
+FIT_ORDER = ("boosted_trees", "random_forest", "logistic_regression")
+LOG = logging.getLogger(__name__)
 
 
 def labelled(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +106,7 @@ class ModelBundle:
 def model_bundle(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Fit, save and reload the preprocessing-plus-classifier unit, scoring held-out raw exams."""
     prep, model, _ = fit_holdout(spark, folder, "logistic_regression")
-    path = f"{_out(spark, out_dir)}/model_bundle"
+    path = f"{job_folder(spark, 'model_bundle', folder, out_dir)}/model_bundle"
     ModelBundle(prep, model).save(spark, path)
     held = labelled(spark, folder).filter(F.col("exam_id") % 5 == 0)
     return ModelBundle.load(spark, path).score(held)
@@ -178,52 +183,83 @@ def _fold_frames(spark: SparkSession, folder: str, seed: int = SEED):
     return split, exams
 
 
+def _fits(cands: list[tuple[str, int, int, dict]]) -> list[tuple[str, dict, list[tuple[int, int | None]]]]:
+    """Model fits that cover all candidates: (family, params, [(candidate, rounds)]).
+
+    Boosted candidates that differ only in their number of rounds share the longest fit; the
+    others have a fit each and no ``rounds``.
+    """
+    fits, shared = [], {}
+    for family, _, cand, params in cands:
+        rounds = params.get("n_estimators")
+        if family == "boosted_trees" and rounds is not None and rounds.isdigit():
+            rest = tuple(sorted((k, v) for k, v in params.items() if k != "n_estimators"))
+            shared.setdefault(rest, []).append((cand, int(rounds)))
+        else:
+            fits.append((family, params, [(cand, None)]))
+    for rest, members in shared.items():
+        longest = max(rounds for _, rounds in members)
+        fits.append(("boosted_trees", {**dict(rest), "n_estimators": str(longest)}, members))
+    return fits
+
+
 def cv_scores(spark: SparkSession, folder: str, grid: DataFrame | None = None, seed: int = SEED) -> DataFrame:
-    """AUC of every candidate on every fold, preprocessing refitted on the other four folds."""
+    """AUC of every candidate on every fold, preprocessing refitted on the other four folds.
+
+    Each model scores its fold right after its fit and is then dropped: only the fold's labels
+    and probabilities are kept, as a table from which one job takes all areas. A candidate that
+    the model family cannot fit gets a NULL area; any other error ends the search.
+    """
     grid = grid if grid is not None else read_table(spark, folder, "search_grid")
     cands = _candidate_list(grid_candidates_of(grid))
     _, exams = _fold_frames(spark, folder, seed)
-    fold_sets = []
-    for f in range(N_FOLDS):
-        fit_rows = exams.filter(F.col("fold") != f)
+    sizes = {r["fold"]: r["count"] for r in exams.groupBy("fold").count().collect()}
+    total = sum(sizes.values())
+    scores = f"{output_root(spark)}/tabscore/cv_scores/{uuid.uuid4().hex}"
+
+    def prepare(fold):
+        fit_rows = exams.filter(F.col("fold") != fold)
         prep = Preprocessor.fit(fit_rows)
-        train = vectors(prep, fit_rows).cache()
-        n_train = train.count()
-        valid = vectors(prep, exams.filter(F.col("fold") == f)).cache()
-        fold_sets.append((f, train, n_train, valid))
+        n_train = total - sizes.get(fold, 0)
+        return (fold, n_train, _packed(vectors(prep, fit_rows), n_train).cache(),
+                _packed(vectors(prep, exams.filter(F.col("fold") == fold)), total - n_train).cache())
 
     def run(job):
-        (family, order, cand, params), (f, train, n_train, valid) = job
+        (family, params, members), (fold, n_train, train, valid) = job
         try:
             model = MD.fit(family, params, train, n_train)
-            scored = MD.score(model, valid, ["exam_id", "label"])
-        except Exception:  # a failed fit is reported as a NULL score, as tuning expects
-            scored = None
-        return family, cand, f, n_train, scored
+        except (IllegalArgumentException, ValueError) as error:
+            LOG.warning("%s cannot be fitted with %s: %s", family, params, error)
+            return False
+        for cand, rounds in members:
+            part = MD.score(model if rounds is None else MD.first_rounds(model, rounds), valid, ["label"])
+            part.select(F.col("label").cast("int").alias("target"), "probability").write.parquet(
+                f"{scores}/family={family}/candidate={cand}/fold={fold}")
+        return True
 
-    jobs = [(c, fs) for c in cands for fs in fold_sets]
     with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-        results = list(pool.map(run, jobs))
-    parts = []
-    for family, cand, f, n_train, scored in results:
-        if scored is None:
-            continue
-        parts.append(scored.select(F.lit(family).alias("family"), F.lit(cand).alias("candidate"),
-                                   F.lit(f).alias("fold"), F.lit(n_train).cast("bigint").alias("n_train"),
-                                   F.col("label").cast("int").alias("target"), "probability"))
+        folds = list(pool.map(prepare, range(N_FOLDS)))
+        # The longest fits start first, so that none is left to run alone at the end.
+        fits = sorted(_fits(cands), key=lambda f: FIT_ORDER.index(f[0]) if f[0] in FIT_ORDER else 0)
+        fitted = list(pool.map(run, [(fit, fold) for fit in fits for fold in folds]))
+    for _, _, train, valid in folds:
+        train.unpersist()
+        valid.unpersist()
+    exams.unpersist()
+
+    out = spark.createDataFrame(
+        [(family, cand, fold, n_train, total - n_train) for family, _, cand, _ in cands for fold, n_train, _, _ in folds],
+        "family string, candidate int, fold int, n_train bigint, n_valid bigint")
     keys = ["family", "candidate", "fold"]
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    auc = M.roc_auc(allp, keys + ["n_train"], "target", "probability")
-    grid_rows = spark.createDataFrame([(fam, cand, f) for (fam, _, cand, _), (f, _, _, _) in jobs],
-                                      "family string, candidate int, fold int")
-    sizes = exams.groupBy("fold").agg(F.count(F.lit(1)).alias("n_valid"))
-    total = exams.count()
-    out = grid_rows.join(auc, keys, "left").join(sizes, "fold")
-    return out.select("family", "candidate", "fold",
-                      F.coalesce(F.col("n_train"), F.lit(total) - F.col("n_valid")).cast("bigint").alias("n_train"),
-                      F.col("n_valid").cast("bigint").alias("n_valid"), "roc_auc")
+    if not any(fitted):
+        return out.withColumn("roc_auc", F.lit(None).cast("double"))
+    scored = spark.read.schema("target int, probability double, family string, candidate int, fold int").parquet(scores)
+    return out.join(M.roc_auc(scored, keys, "target", "probability").select(*keys, "roc_auc"), keys, "left")
+
+
+def _packed(rows: DataFrame, n: int) -> DataFrame:
+    """``n`` rows in as many partitions as they fill, as every step of a fit runs one task for each."""
+    return rows.coalesce(max(1, math.ceil(n / ROWS_PER_TASK)))
 
 
 def cv_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,16 +294,16 @@ def train_select_publish(spark: SparkSession, folder: str, out_dir: str | None =
     Writes the comparison table, a run-log row per family, every refitted model, and the
     champion's model folder and metadata record under the output folder.
     """
-    out = _out(spark, out_dir)
+    out = job_folder(spark, "train_select_publish", folder, out_dir)
     grid = grid if grid is not None else read_table(spark, folder, "search_grid")
     cands = grid_candidates_of(grid)
     ranked = rank_candidates(cv_scores(spark, folder, grid), cands).cache()
     best = ranked.filter(F.col("rank") == 1).orderBy("family_order").collect()
-    split, _ = _fold_frames(spark, folder)
+    split = split_exams(spark, folder).cache()
     train_rows = split.filter(~F.col("is_test"))
     prep = Preprocessor.fit(train_rows)
-    train = vectors(prep, train_rows).cache()
-    n_train = train.count()
+    n_train = train_rows.count()
+    train = _packed(vectors(prep, train_rows), n_train).cache()
     test = vectors(prep, split.filter(F.col("is_test"))).cache()
     prep.save(spark, f"{out}/models/preprocess")
     scored_parts, models = [], {}

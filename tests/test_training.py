@@ -34,7 +34,7 @@ def test_logistic_regression_is_optimal(spark):
     w = np.array([coef[i] for i in range(x.shape[1])])
     p = 1 / (1 + np.exp(-(x @ w + coef[-1])))
     grad = np.concatenate([x.T @ (p - y) + w / 0.1, [np.sum(p - y)]])
-    assert np.linalg.norm(grad) < 1e-3 * len(y)
+    assert np.linalg.norm(grad) < 1e-6 * len(y)
 
 
 def _auc(spark, scored, folder):
@@ -69,9 +69,9 @@ def test_minimum_slice(spark):
 def test_full_job_on_small_grid(spark, scratch_dir):
     # A made-up small grid keeps the cross-validated search quick.
     grid = spark.createDataFrame([
-        ("logistic_regression", 1, "C", ["0.1", "1"]),
+        ("logistic_regression", 1, "C", ["0.1", "1", "-1"]),
         ("random_forest", 2, "n_estimators", ["5"]), ("random_forest", 2, "max_depth", [None, "3"]),
-        ("boosted_trees", 3, "n_estimators", ["5"]), ("boosted_trees", 3, "max_depth", ["2"]),
+        ("boosted_trees", 3, "n_estimators", ["3", "5"]), ("boosted_trees", 3, "max_depth", ["2"]),
         ("boosted_trees", 3, "learning_rate", ["0.1"])],
         "family string, family_order int, param string, param_values array<string>")
     folder = data_dir("sf0.001")
@@ -79,6 +79,27 @@ def test_full_job_on_small_grid(spark, scratch_dir):
     assert sorted(r["rank"] for r in out) == [1, 2, 3]
     assert all(r["roc_auc"] > 0.5 for r in out)
     folds = TR.cv_scores(spark, folder, grid).collect()
-    assert len(folds) == 5 * 5
+    assert len(folds) == 7 * 5
+    # A negative penalty cannot be fitted: no score, and the last rank.
+    assert {(r["family"], r["candidate"]) for r in folds if r["roc_auc"] is None} == {("logistic_regression", 2)}
+    ranked = TR.rank_candidates(TR.cv_scores(spark, folder, grid), TR.grid_candidates_of(grid)).collect()
+    assert [r["rank"] for r in ranked if r["mean_cv_auc"] is None] == [3]
     assert len({r["n_train"] + r["n_valid"] for r in folds}) == 1
     assert spark.read.text(f"{scratch_dir}/champion/metadata").count() == 1
+
+
+def test_first_rounds_equal_a_shorter_fit(spark):
+    exams = TR.labelled(spark, data_dir("sf0.001"))
+    rows = TR.vectors(TR.Preprocessor.fit(exams), exams).cache()
+    short = TR.MD.fit("boosted_trees", {"n_estimators": "4"}, rows)
+    cut = TR.MD.first_rounds(TR.MD.fit("boosted_trees", {"n_estimators": "9"}, rows), 4)
+    scores = [{r["exam_id"]: r["probability"] for r in TR.MD.score(m, rows, ["exam_id"]).collect()} for m in (short, cut)]
+    assert scores[0] == scores[1]
+
+
+def test_equal_means_rank_by_candidate_number(spark):
+    # Made-up fold scores: candidates 0 and 1 tie below candidate 2.
+    folds = spark.createDataFrame([("f", c, k, a) for c, a in ((1, 0.5), (0, 0.5), (2, 0.75)) for k in range(5)],
+                                  "family string, candidate int, fold int, roc_auc double")
+    cands = spark.sql("SELECT 'f' family, 1 family_order, CAST(id AS INT) candidate, map('a', 'b') params FROM range(3)")
+    assert {r["candidate"]: r["rank"] for r in TR.rank_candidates(folds, cands).collect()} == {2: 1, 0: 2, 1: 3}
