@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabscore.functions.labels import json_array_size, metadata_get, params_to_map
 from tabscore.operators.linear_model import load_terms, production_model_name, score_with_model
 from tabscore.plans import evaluation as EV
-from tabscore.sources.tables import output_root, read_table
+from tabscore.sources.tables import job_folder, read_table
 from tabscore.spec import EXAM_SPEC
 
 DEFAULT_EXPERIMENT = "cardio_risk"
@@ -24,10 +24,6 @@ METADATA_SCHEMA = ("best_model string, family string, metrics struct<accuracy:do
                    "feature_columns array<string>")
 
 
-def _out(spark: SparkSession, out_dir: str | None) -> str:
-    return (out_dir or f"{output_root(spark)}/tabscore").rstrip("/")
-
-
 def params_map(spark: SparkSession, folder: str) -> DataFrame:
     """Each registered model's best parameters as a string map, with their count."""
     reg = read_table(spark, folder, "model_registry")
@@ -62,7 +58,7 @@ def load_linear_model(spark: SparkSession, path: str):
 
 def model_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Save the production model, reload it in a new session, and score the labelled exams."""
-    path = f"{_out(spark, out_dir)}/production_model"
+    path = f"{job_folder(spark, 'model_roundtrip', folder, out_dir)}/production_model"
     name = production_model_name(read_table(spark, folder, "model_registry"))
     save_linear_model(spark, folder, name, path)
     fresh = spark.newSession()
@@ -97,7 +93,7 @@ def read_metadata(spark: SparkSession, path: str) -> DataFrame:
 
 def model_metadata(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the champion's metadata as JSON and read it back with the fixed schema."""
-    path = f"{_out(spark, out_dir)}/champion_metadata"
+    path = f"{job_folder(spark, 'model_metadata', folder, out_dir)}/champion_metadata"
     champion_record(spark, folder).coalesce(1).write.mode("overwrite").json(path)
     return read_metadata(spark, path)
 
@@ -105,7 +101,7 @@ def model_metadata(spark: SparkSession, folder: str, out_dir: str | None = None)
 def run_log(spark: SparkSession, folder: str, out_dir: str | None = None,
             experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Append one row per evaluated model to the experiment table and return the rows appended."""
-    path = f"{_out(spark, out_dir)}/run_log"
+    path = f"{job_folder(spark, 'run_log', folder, out_dir)}/run_log"
     run_id = uuid.uuid4().hex
     ev = EV.evaluate_registered_models(spark, folder)
     rows = ev.select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("logged_ts"), "model_name",
