@@ -14,7 +14,7 @@ from tabscore.operators import split as S
 from tabscore.operators.prepare import (MissingColumnsError, attach_labels, binarize_target, labelled_exams,
                                         require_columns_report, select_features)
 from tabscore.operators.preprocess import Preprocessor, fit_stats
-from tabscore.sources.tables import read_table
+from tabscore.sources.tables import job_folder, read_table
 from tabscore.spec import EXAM_SPEC, FEATURE_ORDER, FILE_COLUMNS
 
 SEED = 42
@@ -65,9 +65,15 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("exam_id", "c.feature", "c.category", "c.indicator")
 
 
-def preprocess(spark: SparkSession, folder: str) -> DataFrame:
-    """Each exam's feature array (standardised numeric, then one-hot blocks) and its target."""
+def preprocess(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Each exam's feature array (standardised numeric, then one-hot blocks) and its target.
+
+    The fitted preprocessing is saved, and the exams are transformed with the saved copy.
+    """
     exams, prep = fitted(spark, folder)
+    path = f"{job_folder(spark, 'preprocess', folder, out_dir)}/preprocess"
+    prep.save(spark, path)
+    prep = Preprocessor.load(spark, path)
     return exams.select("exam_id", prep.feature_array().alias("features"), "target")
 
 
