@@ -6,8 +6,11 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from tabscore.llm.grace_dedup import group_equal, mark_copies
 from tabscore.llm.repeats import remove_repeats
+from tabscore.llm.words import hash_words
 from tests.llm.texts import corpus, frame
 
 
@@ -76,3 +79,17 @@ def test_repeats_in_periodic_text_and_empty_table(spark):
     out = remove_repeats(frame(spark, rows)).collect()
     assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept_text) for r in out) == brute_repeats(rows)
     assert remove_repeats(frame(spark, [])).collect() == []
+
+
+def test_different_words_with_equal_hashes_are_no_repeat(spark):
+    # Made-up words: a Thue-Morse sequence and its complement have the same polynomial hash modulo 2**64.
+    bits = [bin(i).count("1") % 2 for i in range(4096)]
+    odd, even = "".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)
+    hashes = hash_words(pa.array([odd, even])).hashes
+    assert odd != even and hashes[0] == hashes[1]
+    line = [f"w{i}" for i in range(34)]
+    rows = [(1, " ".join([*line, odd])), (2, " ".join([*line, even])), (3, " ".join(["x", *line, odd, "y"]))]
+    for some in (rows[:2], rows):
+        for parts in (1, 3):
+            out = remove_repeats(frame(spark, some).repartition(parts)).collect()
+            assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept_text) for r in out) == brute_repeats(some)
