@@ -5,7 +5,8 @@ so that two sets agree in a share of their tokens equal to their Jaccard similar
 splits the sets into buckets: a set enters the bucket of each token that a random function,
 common to all sets, picks; on average 1/threshold tokens. Buckets that are still large are
 split again on further tokens. Similar sets then meet in a bucket of one run with a known
-probability, and runs are repeated until the target recall is reached.
+probability, however often it is split, and runs are repeated until the target recall is
+reached.
 
 Small buckets are searched by brute force on the tokens. The candidates found are grouped
 and the groups compared again on their complete shingle sets, in blocks of bounded size, so
@@ -73,9 +74,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
 
 def _runs_needed(threshold: float, recall: float) -> int:
-    """Runs after which a pair at the threshold has met with the wanted probability."""
-    meet = 1 - (1 - 1 / (threshold * TOKENS)) ** (threshold * TOKENS)
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - meet)))
+    """Runs after which a pair at the threshold has met with the wanted probability.
+
+    The pair counts as met when it stays together through all ``LEVELS`` splits. How many
+    tokens its sets have in common varies from pair to pair, and so does its chance.
+    """
+    common = np.arange(max(1, _tokens_asked(threshold)), TOKENS + 1)
+    share = np.array([math.comb(TOKENS, m) * threshold**m * (1 - threshold) ** (TOKENS - m) for m in common.tolist()])
+    share /= share.sum()
+    meet = np.ones(len(common))
+    for _ in range(LEVELS):
+        meet = 1 - (1 - meet / (threshold * TOKENS)) ** common
+    runs = 1
+    while (share * (1 - meet) ** runs).sum() > 1 - recall:
+        runs += 1
+    return runs
+
+
+def _tokens_asked(threshold: float) -> int:
+    """Common tokens asked of a pair: four standard deviations fewer than expected at the threshold."""
+    return math.floor(threshold * TOKENS - 4 * math.sqrt(threshold * (1 - threshold) * TOKENS))
 
 
 def _chosen(tokens: np.ndarray, seeds: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -149,11 +167,8 @@ def _token_rows(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _search_buckets(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """In each bucket, links that join every set to the ones that agree in enough tokens.
-
-    The number of tokens asked for lies four standard deviations under the expected one.
-    """
-    need = math.floor(threshold * TOKENS - 4 * math.sqrt(threshold * (1 - threshold) * TOKENS))
+    """In each bucket, links that join every set to the ones that agree in enough tokens."""
+    need = _tokens_asked(threshold)
     for batch, cuts in whole_groups(batches, ["path"]):
         tokens = _token_rows(batch)
         left, right = [], []

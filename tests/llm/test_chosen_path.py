@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from tabscore.llm import chosen_path
 from tabscore.llm.chosen_path import near_duplicates
 from tests.llm.texts import corpus, frame, words
@@ -65,6 +67,22 @@ def test_large_buckets_and_blocks_give_the_same(spark, monkeypatch):
     assert {r.doc_id: (r.class_id, r.n_links, r.n_copies) for r in out} == brute(rows)
 
 
+def test_similar_sets_stay_together_through_all_splits():
+    rng = np.random.default_rng(3)
+    n = 5000
+    left = rng.integers(0, 2**32, (n, chosen_path.TOKENS), dtype=np.uint32)
+    right = np.where(rng.random(left.shape) < 0.8, left, rng.integers(0, 2**32, left.shape, dtype=np.uint32))
+    met = np.zeros(n, dtype=bool)
+    for _ in range(chosen_path._runs_needed(0.8, 0.999)):
+        pair, seeds = np.arange(n), np.full(n, rng.integers(0, 2**63), dtype=np.uint64)
+        for _ in range(chosen_path.LEVELS):
+            a, b = (set(zip(*(x.tolist() for x in chosen_path._chosen(side[pair], seeds, 0.8)))) for side in (left, right))
+            both = np.array(sorted(a & b), dtype=np.int64).reshape(-1, 2)
+            pair, seeds = pair[both[:, 0]], both[:, 1].astype(np.uint64)
+        met[pair] = True
+    assert met.mean() > 0.997
+
+
 def test_null_keys_repeated_rows_and_empty_table(spark):
     out = near_duplicates(frame(spark, [(None, "a b c"), (3, "a b c"), (3, "a b c"), (4, None), (None, None)])).collect()
     assert sorted((str(r.doc_id), str(r.class_id), r.n_links) for r in out) == [
