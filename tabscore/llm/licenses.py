@@ -4,7 +4,8 @@ Every pair of neighbouring words of a text is looked up among the pairs of the n
 templates. A hit votes for its diagonal: the word at which the template would start. A
 template that stands in the text unchanged collects all its votes on one diagonal. Inserted
 or missing words split the votes over neighbouring diagonals, which are merged. The span
-found is accepted if the pairs in it, compared word by word, cover enough of the template.
+found is accepted if it holds enough different pairs of the template, and all of those that
+tell a license from its other versions and variants.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ NOTICES = [
 # Words that say nothing about a license; a pair of two such words is not looked up.
 COMMON = {"a", "and", "are", "in", "of", "or", "the", "to", "under", "use", "with", "without", "0", "2", "3", "4"}
 
+# Words that tell licenses of one family apart. A notice must hold every pair of two such words, and every pair with a number.
+VARIANTS = {"apache", "attribution", "by", "cc", "general", "gnu", "lesser", "mit", "mozilla", "nc", "sa"}
+
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 COVERED = 0.8
 SHIFT = 2
@@ -50,14 +54,21 @@ def word_list(text: Column) -> Column:
 
 
 def template_pairs(spark: SparkSession, phrases: list[tuple[str, str]], notices: list[tuple[str, str]]) -> DataFrame:
-    """One row per looked-up word pair: ``template, label, base, place, pair, pairs``."""
+    """One row per looked-up word pair: ``template, label, base, place, pair, pairs, length, voting, fixed``.
+
+    The last two are places in the template: of the pairs that count towards the covered
+    share, and of those that must not be missing.
+    """
     rows = []
     for number, (label, text) in enumerate([*phrases, *notices]):
         words = text.split()
-        pairs = [(i, f"{a} {b}") for i, (a, b) in enumerate(zip(words, words[1:])) if not {a, b} <= COMMON]
-        rows += [(number, label, number < len(phrases), i, pair, len(pairs), len(words)) for i, pair in pairs]
-    rows.append((-1, None, False, 0, END, 1, 0))
-    return spark.createDataFrame(rows, "template int, label string, base boolean, place int, pair string, pairs int, length int")
+        pairs = list(enumerate(zip(words, words[1:])))
+        voting = [i for i, pair in pairs if not set(pair) <= COMMON]
+        fixed = [i for i, pair in pairs if number >= len(phrases) and (set(pair) <= VARIANTS or any(w.isdigit() for w in pair))]
+        rows += [(number, label, number < len(phrases), i, " ".join(pair), len(voting), len(words), voting, fixed)
+                 for i, pair in pairs if i in voting or i in fixed]
+    rows.append((-1, None, False, 0, END, 1, 0, [0], []))
+    return spark.createDataFrame(rows, "template int, label string, base boolean, place int, pair string, pairs int, length int, voting array<int>, fixed array<int>")
 
 
 def find_notices(docs: DataFrame, key: str = "doc_id", text: str = "text", phrases: list[tuple[str, str]] | None = None,
@@ -66,7 +77,8 @@ def find_notices(docs: DataFrame, key: str = "doc_id", text: str = "text", phras
 
     Returns ``<key>, n_words, spans``; a span is ``label, base, start, stop, covered``, in
     words from 0, where ``covered`` is the share of the template found. Phrases must stand
-    unchanged; notices may differ in a few words. A null or empty text has no words and no
+    unchanged; notices may differ in a few words, but not in version numbers or in the words
+    that name a variant. A null or empty text has no words and no
     spans. Repeated rows and null keys give a row each; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -79,19 +91,23 @@ def find_notices(docs: DataFrame, key: str = "doc_id", text: str = "text", phras
             .join(F.broadcast(templates.withColumn("hash", F.xxhash64("pair")).withColumnRenamed("pair", "wanted")), "hash")
             .where(F.col("pair") == F.col("wanted")))
     diagonals = hits.groupBy("row", "id", "template", "label", "base", "pairs", "length", (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
+        F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"),
+        F.collect_set("place").alias("places"), F.first("voting").alias("voting"), F.first("fixed").alias("fixed"))
     exact = F.col("base") | (F.col("template") < 0)
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     merged = (diagonals.where(~exact)
               .withColumn("apart", (F.col("diagonal") - F.lag("diagonal", 1, -1000).over(along) > SHIFT).cast("int"))
               .withColumn("band", F.sum("apart").over(along))
               .groupBy("row", "id", "template", "label", "base", "pairs", "band")
-              .agg(F.sum("votes").alias("votes"), F.min("first").alias("start"), (F.max("last") + 2).alias("stop")))
-    covered = F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))
+              .agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"), F.first("voting").alias("voting"),
+                   F.first("fixed").alias("fixed"), F.min("first").alias("start"), (F.max("last") + 2).alias("stop")))
+    # A pair that the text repeats counts once.
+    covered = F.size(F.array_intersect("places", "voting")) / F.col("pairs")
+    same_license = F.size(F.array_except("fixed", "places")) == 0
     whole = diagonals.where(exact & (F.col("votes") == F.col("pairs"))).select(
         "row", "id", "template", "label", "base", F.col("diagonal").alias("start"),
         (F.col("diagonal") + F.col("length")).alias("stop"), F.lit(1.0).alias("covered"))
-    near = merged.where(covered >= COVERED).select("row", "id", "template", "label", "base", "start", "stop", covered.alias("covered"))
+    near = merged.where((covered >= COVERED) & same_license).select("row", "id", "template", "label", "base", "start", "stop", covered.alias("covered"))
     span = F.struct("label", "base", "start", "stop", "covered")
     return whole.unionByName(near).groupBy("row").agg(
         F.first("id").alias(key), F.max(F.when(F.col("template") < 0, F.col("start"))).cast("bigint").alias("n_words"),

@@ -52,6 +52,23 @@ def test_notices_with_changed_words(spark):
         assert labels.get(r.doc_id) in found if r.doc_id in labels else not found
 
 
+def test_other_versions_and_variants_are_not_mixed_up(spark):
+    texts = {
+        "Licensed under the GNU General Public License version 2": set(),
+        "Licensed under the GNU Lesser General Public License version 3": {"lgpl"},
+        "Licensed under the Apache License, Version 1.1": set(),
+        "Licensed under the Apache License, Version 2.1": set(),
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": set(),
+        "Licensed under CC BY-NC-SA 4.0": set(),
+        "MIT License MIT License MIT License": set(),
+        "Licensed under the GNU General Public License (GPL) version 3": {"gpl-3.0"},
+        "Licensed under the Apache License, Version 2.0": {"apache-2.0"},
+        "Licensed under CC BY-NC 4.0": {"cc-by-nc-4.0"},
+    }
+    out = find_notices(frame(spark, list(enumerate(texts)))).collect()
+    assert {r.doc_id: {s.label for s in r.spans if not s.base} for r in out} == dict(enumerate(texts.values()))
+
+
 def similarity(a, b):
     k = min(5, len(b))
     a, b = (Counter(tuple(w[i:i + k]) for i in range(len(w) - k + 1)) for w in (a, b))
