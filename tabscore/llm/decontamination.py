@@ -2,10 +2,10 @@
 
 A window of a text is as long as the item it may hold. Windows are only taken where a text
 shares a run of five words with some item of that length, because the similarity is zero
-elsewhere. Windows and items get 128-bit SimHash fingerprints of their words, cut into 16
+elsewhere. Windows and items get 126-bit SimHash fingerprints of their words, cut into 42
 blocks. Fingerprints that differ in fewer bits than there are blocks agree in a block, so a
-join on the blocks misses none of them. The pairs found are compared exactly, by how often
-each run of words occurs in both.
+join on the blocks misses none within the accepted 40 bits. The pairs found are compared
+exactly, by how often each run of words occurs in both.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from tabscore.sources.tables import read_table
 
 SHINGLE = 5
 THRESHOLD = 0.8
-BLOCKS = 16
+BLOCKS = 42
 FAR = 40
 BROADCAST_ROWS = 1_000_000
 
@@ -52,13 +52,13 @@ def run_hashes(words: Column, size: int) -> Column:
 
 
 def fingerprint(words: str) -> Column:
-    """Sixteen blocks of eight bits of the word column ``words``; a bit is set if it is in most words' hashes."""
+    """Blocks of three bits of the word column ``words``; a bit is set if it is in most words' hashes."""
     return F.expr(f"""
         transform(array(transform({words}, w -> array(xxhash64(w), xxhash64(w, 1)))), hashes ->
           transform(sequence(0, {BLOCKS - 1}), block ->
-            aggregate(sequence(0, 7), 0, (bits, k) -> bits + if(
+            aggregate(sequence(0, 2), 0, (bits, k) -> bits + if(
               2 * aggregate(hashes, 0, (n, h) -> n + cast(shiftrightunsigned(
-                if(block < 8, h[0], h[1]), block % 8 * 8 + k) & 1 as int)) > size(hashes), shiftleft(1, k), 0))))[0]""")
+                if(block < 21, h[0], h[1]), block % 21 * 3 + k) & 1 as int)) > size(hashes), shiftleft(1, k), 0))))[0]""")
 
 
 def weighted_similarity(a: Column, b: Column) -> Column:

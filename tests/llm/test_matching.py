@@ -101,3 +101,11 @@ def test_items_equal_brute_force(spark):
         assert {(str(r.doc_id), str(r.item_id)): round(r.similarity, 6) for r in out} == expected and len(out) == len(expected)
     assert find_items(frame(spark, []), benchmark).collect() == []
     assert find_items(frame(spark, rows), benchmark.limit(0)).collect() == []
+
+
+def test_items_with_many_changed_words_are_all_found(spark):
+    rng = random.Random(8)
+    items = [(i, words(rng, 59)) for i in range(50)]
+    rows = [(i, " ".join([*items[i % 50][1][:53], *words(rng, 6)])) for i in range(4000)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in find_items(frame(spark, rows), benchmark).collect()} == {(i, i % 50) for i in range(4000)}
