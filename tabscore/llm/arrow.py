@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def binary_rows(matrix: np.ndarray) -> pa.Array:
@@ -64,3 +65,14 @@ def _joined(parts: list[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.R
     if parts:
         whole = parts[0] if len(parts) == 1 else pa.concat_batches(parts)
         yield whole, np.append(_cuts(whole, keys), whole.num_rows)
+
+
+def text_slices(column: pa.Array, rows: int = 1000, size: int = 1 << 21) -> Iterator[tuple[int, int]]:
+    """Cut a string column into row ranges of at most ``rows`` rows and ``size`` bytes, or one row."""
+    stops = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    low = 0
+    while low < len(column):
+        before = int(stops[low - 1]) if low else 0
+        high = min(low + rows, max(low + 1, int(np.searchsorted(stops, before + size, "right"))))
+        yield low, high
+        low = high
