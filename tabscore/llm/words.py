@@ -8,6 +8,7 @@ between words, so temporary arrays stay small however long a text is.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 PIECE = 1 << 20
+LONG = 500
 U64 = np.uint64
 
 LETTERS_AND_DIGITS = np.ones(256, dtype=bool)
@@ -144,7 +146,12 @@ def hash_words(column: pa.Array, is_word: np.ndarray = LETTERS_AND_DIGITS, fold:
         ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
         if len(starts):
             hashed = _span_hasher(piece, fold)
-            hashes.append(hashed(starts, ends))
+            found = hashed(starts, ends)
+            # Long words can be made to agree in a sum modulo 2**64.
+            for i in np.flatnonzero(ends - starts > LONG).tolist():
+                digest = hashlib.blake2b(fold[piece[starts[i]:ends[i]]].tobytes(), digest_size=8).digest()
+                found[i] = int.from_bytes(digest, "little")
+            hashes.append(found)
             places.append(starts + lo)
             for k, size in enumerate(prefixes):
                 heads[k].append(hashed(starts, np.minimum(starts + size, ends), size))
