@@ -76,3 +76,10 @@ def text_slices(column: pa.Array, rows: int = 1000, size: int = 1 << 21) -> Iter
         high = min(low + rows, max(low + 1, int(np.searchsorted(stops, before + size, "right"))))
         yield low, high
         low = high
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold a few megabytes of a text column, or one row."""
+    for batch in batches:
+        for low, high in text_slices(batch.column(text)):
+            yield batch.slice(low, high - low)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.llm.arrow import binary_rows, binary_slices, numbers, whole_groups
+from tabscore.llm.arrow import binary_rows, binary_slices, numbers, small_batches, whole_groups
 from tabscore.llm.graph import components
 from tabscore.llm.storage import stored
 from tabscore.llm.words import hash_words, mix, shingle_sets
@@ -34,7 +34,7 @@ TOKENS = 64
 LEAF_ROWS = 4096
 LEVELS = 4
 BLOCK_ROWS = 1024
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 500_000
 U64 = np.uint64
 FACTORS = mix(np.arange(1, TOKENS + 1, dtype=U64)) | U64(1)
 
@@ -43,15 +43,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
                     threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
     """Class of near-duplicate texts and number of links of every row.
 
-    Returns ``<key>, class_id, n_links, n_copies, text_hash``. Two texts are linked when the Jaccard
+    Returns ``<key>, class_id, n_links, n_copies, text_hash, stays``. Two texts are linked when the Jaccard
     similarity of their sets of ``words``-word shingles is at least ``threshold``; a class
     is a connected group, named after its smallest key. ``n_links`` counts the other
     different shingle sets a text is linked to, ``n_copies`` the rows with the same set.
-    ``text_hash`` tells apart texts that share a key.
+    ``text_hash`` tells apart texts that share a key. ``stays`` marks the one text to keep of each class.
 
     A text with fewer words has one shingle made of all of them. Null, empty and wordless
     texts are alone in their class. Rows with a null key take part, but only name a class
-    when every row in it has a null key; the class is null then. Other columns are ignored.
+    when every row in it has a null key; the class is null then. Different texts under one key
+    are compared like any others. Other columns are ignored.
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"), F.xxhash64(text).alias("text_hash"))
     id_type = docs.schema["id"].dataType.simpleString()
@@ -59,18 +60,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     sets = stored(docs.mapInArrow(
         partial(_signatures, words=words, runs=runs, threshold=threshold),
         f"id {id_type}, text_hash bigint, set_id bigint, size int, tokens binary, paths array<bigint>"), "sets")
+    # The text that stands for a set: the one with the smallest key, null keys last.
+    text_name = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")
     distinct = stored(sets.where("set_id is not null").groupBy("set_id").agg(
-        F.min("id").alias("id"), F.count("*").alias("n_copies"), F.first("size").alias("size"),
+        F.min(text_name).alias("first"), F.count("*").alias("n_copies"), F.first("size").alias("size"),
         F.first("tokens").alias("tokens"), F.first("paths").alias("paths")), "distinct-sets")
-    groups = components(_candidate_links(distinct.where("id is not null"), threshold, id_type))
-    links = _exact_links(docs, distinct, groups, words, threshold, id_type)
-    named = distinct.select("set_id", "id", "n_copies").join(links, "id", "left").select(
-        "set_id", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        "n_copies")
-    return sets.select("id", "text_hash", "set_id").join(named, "set_id", "left").select(
-        F.col("id").alias(key), F.when(F.col("set_id").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
+    groups = components(_candidate_links(distinct, threshold))
+    links = _exact_links(docs, distinct, groups, words, threshold)
+    linked = distinct.select("set_id", "first", "n_copies").join(links, "set_id", "left")
+    classes = linked.where("root is not null").groupBy("root").agg(F.min("first").alias("least"))
+    named = linked.join(classes, "root", "left").select(
+        "set_id", F.coalesce("least", "first").alias("least"), "n_links", "n_copies")
+    rows = sets.select("id", "text_hash", "set_id").join(named, "set_id", "left")
+    return rows.select(
+        F.col("id").alias(key), F.when(F.col("set_id").isNull(), F.col("id")).otherwise(F.col("least.id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-        F.coalesce("n_copies", F.lit(1)).cast("bigint").alias("n_copies"), "text_hash")
+        F.coalesce("n_copies", F.lit(1)).cast("bigint").alias("n_copies"), "text_hash",
+        (F.col("set_id").isNull() | text_name.eqNullSafe(F.col("least"))).alias("stays"))
 
 
 def _runs_needed(threshold: float, recall: float) -> int:
@@ -105,7 +111,7 @@ def _chosen(tokens: np.ndarray, seeds: np.ndarray, threshold: float) -> tuple[np
 
 
 def _signatures(batches: Iterable[pa.RecordBatch], words: int, runs: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = shingle_sets(hash_words(batch.column("text")), words)
         n = len(sets)
         tokens = np.zeros((n, TOKENS), dtype=np.uint32)
@@ -132,34 +138,34 @@ def _signatures(batches: Iterable[pa.RecordBatch], words: int, runs: int, thresh
             names=["id", "text_hash", "set_id", "size", "tokens", "paths"])
 
 
-def _candidate_links(distinct: DataFrame, threshold: float, id_type: str) -> DataFrame:
+def _candidate_links(distinct: DataFrame, threshold: float) -> DataFrame:
     """Links ``a, b`` that connect all sets which meet in a bucket and look similar there."""
-    tokens = distinct.select("id", "tokens")
-    entries = distinct.select("id", F.explode("paths").alias("path"))
+    tokens = distinct.select("set_id", "tokens")
+    entries = distinct.select("set_id", F.explode("paths").alias("path"))
     found = None
     for level in range(1, LEVELS + 1):
-        sizes = entries.groupBy("path").agg(F.count("*").alias("n"), F.min("id").alias("least")).where("n > 1")
+        sizes = entries.groupBy("path").agg(F.count("*").alias("n"), F.min("set_id").alias("least")).where("n > 1")
         met = entries.join(sizes, "path")
-        leaves = met.where(F.col("n") <= LEAF_ROWS).join(tokens, "id").select("path", "id", "tokens")
-        links = (leaves.repartition("path").sortWithinPartitions("path", "id")
-                 .mapInArrow(partial(_search_buckets, threshold=threshold), f"a {id_type}, b {id_type}"))
+        leaves = met.where(F.col("n") <= LEAF_ROWS).join(tokens, "set_id").select("path", "set_id", "tokens")
+        links = (leaves.repartition("path").sortWithinPartitions("path", "set_id")
+                 .mapInArrow(partial(_search_buckets, threshold=threshold), "a bigint, b bigint"))
         found = links if found is None else found.unionByName(links)
         large = met.where(F.col("n") > LEAF_ROWS)
         if level == LEVELS:
             # Sets that still share a large bucket agree in several tokens: the exact comparison decides.
-            return found.unionByName(large.select(F.col("id").alias("a"), F.col("least").alias("b")))
-        large = stored(large.select("path", "id"), "large-buckets")
+            return found.unionByName(large.select(F.col("set_id").alias("a"), F.col("least").alias("b")))
+        large = stored(large.select("path", "set_id"), "large-buckets")
         if large.isEmpty():
             return found
-        entries = (large.join(tokens, "id").select("path", "id", "tokens")
-                   .mapInArrow(partial(_split_buckets, threshold=threshold), f"id {id_type}, path bigint"))
+        entries = (large.join(tokens, "set_id").select("path", "set_id", "tokens")
+                   .mapInArrow(partial(_split_buckets, threshold=threshold), "set_id bigint, path bigint"))
     return found
 
 
 def _split_buckets(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, paths = _chosen(_token_rows(batch), numbers(batch.column("path")).view(U64), threshold)
-        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows)), pa.array(paths)], names=["id", "path"])
+        yield pa.RecordBatch.from_arrays([batch.column("set_id").take(pa.array(rows)), pa.array(paths)], names=["set_id", "path"])
 
 
 def _token_rows(batch: pa.RecordBatch) -> np.ndarray:
@@ -187,48 +193,43 @@ def _search_buckets(batches: Iterable[pa.RecordBatch], threshold: float) -> Iter
                 right += hits.tolist()
                 reached += hits.tolist()
                 rest = rest[~alike]
-        ids = batch.column("id")
+        ids = batch.column("set_id")
         yield pa.RecordBatch.from_arrays([ids.take(pa.array(left, pa.int64())), ids.take(pa.array(right, pa.int64()))],
                                          names=["a", "b"])
 
 
-def _exact_links(docs: DataFrame, distinct: DataFrame, groups: DataFrame, words: int, threshold: float,
-                 id_type: str) -> DataFrame:
-    """``id, class_id, n_links`` of the sets in a candidate group, from their complete shingle sets."""
-    members = groups.join(distinct.select(F.col("id").alias("node"), "set_id", "size"), "node")
-    blocks = groups.join(distinct.select(F.col("id").alias("node"), "size"), "node").groupBy("root").agg(
+def _exact_links(docs: DataFrame, distinct: DataFrame, groups: DataFrame, words: int, threshold: float) -> DataFrame:
+    """``set_id, root, n_links`` of the sets in a candidate group, from their complete shingle sets."""
+    sized = groups.withColumnRenamed("node", "set_id").join(distinct.select("set_id", "first", "size"), "set_id")
+    blocks = sized.groupBy("root").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = members.join(blocks, "root").select(F.col("node").alias("id"), "root", "set_id", "blocks")
-    texts = docs.join(members, "id").mapInArrow(
-        partial(_complete_sets, words=words), f"id {id_type}, root {id_type}, blocks int, shingles binary")
-    mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = (texts.dropDuplicates(["id"]).withColumn("block", mine)
+    members = sized.join(blocks, "root").select(F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash"),
+                                                "root", "set_id", "blocks")
+    texts = docs.join(members, docs["id"].eqNullSafe(members["first_id"]) & (docs["text_hash"] == members["first_hash"])).select(
+        "text", "root", "set_id", "blocks").mapInArrow(
+        partial(_complete_sets, words=words), "set_id bigint, root bigint, blocks int, shingles binary")
+    mine = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    dealt = (texts.dropDuplicates(["set_id"]).withColumn("block", mine)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("task", F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")))
-             .withColumn("within", F.col("block") == F.col("other")))
-    compared = stored(dealt.select("task", "id", "block", "blocks", "shingles").repartition("task")
-                      .sortWithinPartitions("task", "id")
+             .withColumn("task", F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other"))))
+    compared = stored(dealt.select("task", "set_id", "block", "blocks", "shingles").repartition("task")
+                      .sortWithinPartitions("task", "set_id")
                       .mapInArrow(partial(_compare_blocks, threshold=threshold),
-                                  f"id {id_type}, link {id_type}, n_links bigint, blocks int"), "links")
-    spread = components(compared.where("blocks > 1").select(F.col("id").alias("a"), F.col("link").alias("b")))
-    return (compared.groupBy("id").agg(F.min("link").alias("link"), F.sum("n_links").alias("n_links"))
-            .join(spread.withColumnRenamed("node", "id"), "id", "left")
-            .select("id", F.coalesce("root", "link").alias("class_id"), "n_links"))
+                                  "set_id bigint, link bigint, n_links bigint, blocks int"), "links")
+    spread = components(compared.where("blocks > 1").select(F.col("set_id").alias("a"), F.col("link").alias("b")))
+    return (compared.groupBy("set_id").agg(F.min("link").alias("link"), F.sum("n_links").alias("n_links"))
+            .join(spread.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .select("set_id", F.coalesce("root", "link").alias("root"), "n_links"))
 
 
 def _complete_sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Shingle sets of the rows whose set is the one that was grouped."""
-    for batch in batches:
+    """Shingle sets of the texts that stand for a set."""
+    for batch in small_batches(batches):
         sets = shingle_sets(hash_words(batch.column("text")), words)
-        wanted = numbers(batch.column("set_id")).view(U64)
-        keep = [i for i, s in enumerate(sets) if len(s) and mix(s).sum(dtype=U64) + U64(len(s)) == wanted[i]]
-        sets = [sets[i] for i in keep]
         offsets = np.cumsum([0, *(8 * len(s) for s in sets)])
-        rows = pa.array(keep, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c).take(rows) for c in ("id", "root", "blocks")),
-             binary_slices(np.concatenate(sets) if sets else np.zeros(0, U64), offsets)],
-            names=["id", "root", "blocks", "shingles"])
+            [*(batch.column(c) for c in ("set_id", "root", "blocks")), binary_slices(np.concatenate([np.zeros(0, U64), *sets]), offsets)],
+            names=["set_id", "root", "blocks", "shingles"])
 
 
 def _compare_blocks(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -245,9 +246,9 @@ def _compare_blocks(batches: Iterable[pa.RecordBatch], threshold: float) -> Iter
                 linked &= own[:, None] != own[None, :]
             counts[start:stop] = linked.sum(axis=1)
             least[start:stop] = start + _smallest_reached(linked)
-        ids = batch.column("id")
+        ids = batch.column("set_id")
         yield pa.RecordBatch.from_arrays([ids, ids.take(pa.array(least)), pa.array(counts), batch.column("blocks")],
-                                         names=["id", "link", "n_links", "blocks"])
+                                         names=["set_id", "link", "n_links", "blocks"])
 
 
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
@@ -285,4 +286,4 @@ def _smallest_reached(linked: np.ndarray) -> np.ndarray:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class and number of links of every document at five words and a similarity of 0.8."""
-    return near_duplicates(read_table(spark, folder, "documents")).drop("text_hash")
+    return near_duplicates(read_table(spark, folder, "documents")).drop("text_hash", "stays")

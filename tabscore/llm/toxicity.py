@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabscore.llm.arrow import text_slices
 from tabscore.llm.words import Words, hash_words
 from tabscore.sources.tables import read_table
 
@@ -132,6 +133,10 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Callable[[Column], Column], k
 
 def score_texts(column: pa.Array, models: list[Classifier]) -> np.ndarray:
     """Average probability of each text to be toxic; a text without words has the models' base rate."""
+    return np.concatenate([np.zeros(0), *(_score_slice(column.slice(a, b - a), models) for a, b in text_slices(column))])
+
+
+def _score_slice(column: pa.Array, models: list[Classifier]) -> np.ndarray:
     words = hash_words(column, prefixes=BEGINNINGS)
     n = len(words.first) - 1
     if not models:
@@ -188,5 +193,5 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     models = fit(docs, read_table(spark, folder, "labels"), learning_rows)
     return score(docs, models).select(
-        "doc_id", (~learning_rows(F.col("doc_id"))).alias("held_out"), "score",
+        "doc_id", F.coalesce(~learning_rows(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -88,3 +88,15 @@ def test_null_keys_repeated_rows_and_empty_table(spark):
     assert sorted((str(r.doc_id), str(r.class_id), r.n_links) for r in out) == [
         ("3", "3", 0), ("3", "3", 0), ("4", "4", 0), ("None", "3", 0), ("None", "None", 0)]
     assert near_duplicates(frame(spark, [])).collect() == []
+
+
+def test_texts_that_share_a_key_or_have_none(spark):
+    rng = random.Random(2)
+    near = lambda base: " ".join([*base[:-1], "other"])
+    first, second, third = (words(rng, 60) for _ in range(3))
+    rows = [(1, " ".join(first)), (2, near(first)), (1, " ".join(second)), (3, near(second)), (None, " ".join(third)), (None, near(third)), (9, "a b")]
+    out = {(r.doc_id, r.text_hash): r for r in near_duplicates(frame(spark, rows)).collect()}
+    assert len(out) == len(rows)
+    assert sorted((str(k[0]), str(r.class_id), r.n_links) for k, r in out.items()) == [
+        ("1", "1", 1), ("1", "1", 1), ("2", "1", 1), ("3", "1", 1), ("9", "9", 0), ("None", "None", 1), ("None", "None", 1)]
+    assert sorted(str(k[0]) for k, r in out.items() if r.stays) == ["1", "1", "9", "None"]
