@@ -32,16 +32,16 @@ MAX_CATEGORIES_PER_FEATURE = 10_000
 STATS_SCHEMA = "feature string, kind string, fill double, mean double, std double, categories array<double>"
 
 
-def long_values(df: DataFrame, features: tuple[str, ...]) -> DataFrame:
-    """(feature, value) rows of the non-missing values of ``features``; NaN counts as missing."""
-    wide = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in features])
-    long = wide.unpivot([], list(features), "feature", "value")
+def long_values(df: DataFrame, features: tuple[str, ...], by: tuple[str, ...] = ()) -> DataFrame:
+    """(by, feature, value) rows of the non-missing values of ``features``; NaN counts as missing."""
+    wide = df.select(*by, *[nan_to_null(F.col(c).cast("double")).alias(c) for c in features])
+    long = wide.unpivot(list(by), list(features), "feature", "value")
     return long.filter(F.col("value").isNotNull())
 
 
-def value_counts(df: DataFrame, features: tuple[str, ...]) -> DataFrame:
-    """Count of every (feature, value); partial aggregation collapses repeats before the shuffle."""
-    return long_values(df, features).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
+def value_counts(df: DataFrame, features: tuple[str, ...], by: tuple[str, ...] = ()) -> DataFrame:
+    """Count of every (by, feature, value); partial aggregation collapses repeats before the shuffle."""
+    return long_values(df, features, by).groupBy(*by, "feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def exact_medians(df: DataFrame, features: tuple[str, ...]) -> DataFrame:
@@ -50,19 +50,23 @@ def exact_medians(df: DataFrame, features: tuple[str, ...]) -> DataFrame:
     Ranks come from running totals over the distinct values of each feature, computed in
     parallel buckets, so no task holds more than a bucket of distinct values.
     """
-    counts = value_counts(df, features)
-    totals = counts.groupBy("feature").agg(F.sum("cnt").alias("n"))
-    run = running_totals_desc(counts, ["feature"], "value", ["cnt"])
+    return median_values(value_counts(df, features), ("feature",))
+
+
+def median_values(counts: DataFrame, groups: tuple[str, ...]) -> DataFrame:
+    """(groups, median) from the counts ``cnt`` of the distinct values of each group."""
+    totals = counts.groupBy(*groups).agg(F.sum("cnt").alias("n"))
+    run = running_totals_desc(counts, list(groups), "value", ["cnt"])
     # Ascending positions held by a value: [n - cum, n - cum + cnt - 1], with cum counting values >= it.
-    ranked = run.join(F.broadcast(totals), "feature")
+    ranked = run.join(F.broadcast(totals), list(groups))
     first = F.col("n") - F.col("cum_cnt")
     last = first + F.col("cnt") - 1
     lo = F.floor((F.col("n") - 1) / 2)
     hi = F.floor(F.col("n") / 2)
-    picked = ranked.groupBy("feature").agg(
+    picked = ranked.groupBy(*groups).agg(
         F.max(F.when((first <= lo) & (lo <= last), F.col("value"))).alias("_lo"),
         F.max(F.when((first <= hi) & (hi <= last), F.col("value"))).alias("_hi"))
-    return picked.select("feature", ((F.col("_lo") + F.col("_hi")) / 2).alias("median"))
+    return picked.select(*groups, ((F.col("_lo") + F.col("_hi")) / 2).alias("median"))
 
 
 def modes(counts: DataFrame) -> DataFrame:
@@ -101,6 +105,32 @@ class Preprocessor:
         """Learn the statistics from ``fit_rows`` only."""
         return cls.from_stats(fit_stats(fit_rows, spec), spec)
 
+    @classmethod
+    def fit_without(cls, rows: DataFrame, fold: str, n_folds: int, spec: FeatureSpec = EXAM_SPEC) -> list[Preprocessor]:
+        """For each fold, what :meth:`fit` learns from the rows of all other folds, in one pass over ``rows``."""
+        others = F.explode(F.filter(F.sequence(F.lit(0), F.lit(n_folds - 1)), lambda f: f != F.col(fold)))
+        sizes = {r[fold]: r["count"] for r in rows.groupBy(fold).count().collect()}
+        # The values of each fold are counted first: only these counts are repeated.
+        counts = value_counts(rows, spec.features, (fold,)).withColumn("part", others).groupBy("part", "feature", "value").agg(
+            F.sum("cnt").alias("cnt")).persist()
+        keys = ("part", "feature")
+        medians = median_values(counts.where(F.col("feature").isin(*spec.numeric)), keys)
+        off = F.col("value") - F.col("median")
+        numeric = counts.join(F.broadcast(medians), list(keys)).groupBy(*keys, "median").agg(
+            F.sum(F.col("cnt") * off).alias("off"), F.sum(F.col("cnt") * off * off).alias("square"))
+        stats: list[dict] = [{} for _ in range(n_folds)]
+        for r in numeric.collect():
+            n = sum(size for f, size in sizes.items() if f != r["part"])
+            shift = r["off"] / n  # missing values are filled with the median, so they add nothing
+            std = max(r["square"] / n - shift * shift, 0.0) ** 0.5
+            stats[r["part"]][r["feature"]] = NumericStats(r["feature"], r["median"], r["median"] + shift, std or 1.0)
+        categorical = counts.where(F.col("feature").isin(*spec.categorical)).groupBy(*keys).agg(
+            F.max_by("value", F.struct(F.col("cnt"), -F.col("value"))).alias("mode"), F.sort_array(F.collect_set("value")).alias("values"))
+        for r in categorical.collect():
+            stats[r["part"]][r["feature"]] = CategoricalStats(r["feature"], r["mode"], tuple(r["values"]))
+        counts.unpersist()
+        return [cls([s[c] for c in spec.numeric if c in s], [s[c] for c in spec.categorical if c in s], spec) for s in stats]
+
     @classmethod
     def from_stats(cls, stats: DataFrame, spec: FeatureSpec = EXAM_SPEC) -> Preprocessor:
         """Read a statistics table (one row per feature) into a fitted preprocessor."""

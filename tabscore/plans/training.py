@@ -1,28 +1,27 @@
-"""Training jobs: fit the three model families, tune them by cross-validation, and publish.
+"""Training jobs: fit the three model families and tune them by cross-validation.
 
 Preprocessing is always fitted on the rows a model is trained on (the fit rows, the training
 side of the split, or the four training folds of a cross-validation round), so evaluation
-rows never leak into any statistic. Model fits are MLlib jobs; independent fits of a grid run
-concurrently from a small thread pool, as Spark schedules concurrent jobs side by side.
+rows never leak into any statistic. Single fits are MLlib jobs. A search fits the models of all
+folds and candidates together (:mod:`tabscore.operators.trees`).
 """
 
 from __future__ import annotations
 
-import json
 import logging
 import math
-import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabscore.operators import metrics as M
 from tabscore.operators import models as MD
 from tabscore.operators import split as S
+from tabscore.operators import trees as T
 from tabscore.operators.prepare import labelled_exams
 from tabscore.operators.preprocess import Preprocessor
 from tabscore.sources.tables import job_folder, output_root, read_table
@@ -30,11 +29,10 @@ from tabscore.spec import EXAM_SPEC
 
 SEED = 42
 N_FOLDS = 5
-FIT_THREADS = int(os.environ.get("TABSCORE_FIT_THREADS", "8"))
+# Folds scored at a time: the driver holds the models of each.
+SCORE_THREADS = 3
 # Rows of a training partition: about 50 MB of feature vectors.
 ROWS_PER_TASK = 200_000
-# Model families by the time that a fit takes, longest first.
-FIT_ORDER = ("boosted_trees", "random_forest", "logistic_regression")
 LOG = logging.getLogger(__name__)
 
 
@@ -85,22 +83,33 @@ def boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class ModelBundle:
-    """Preprocessing statistics and a fitted logistic regression saved and loaded as one folder."""
+    """Preprocessing statistics and a fitted model of any family, saved and loaded as one folder."""
 
-    def __init__(self, prep: Preprocessor, model: LogisticRegressionModel):
+    def __init__(self, prep: Preprocessor, model):
         self.prep, self.model = prep, model
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.prep.save(spark, f"{path}/preprocess")
-        self.model.write().overwrite().save(f"{path}/classifier")
+        grown = isinstance(self.model, T.Trees)
+        if grown:
+            self.model.save(spark, f"{path}/trees")
+        else:
+            PipelineModel([self.model]).write().overwrite().save(f"{path}/classifier")
+        spark.createDataFrame([("trees" if grown else "classifier",)], "part string").coalesce(1).write.mode("overwrite").text(f"{path}/kind")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ModelBundle:
-        return cls(Preprocessor.load(spark, f"{path}/preprocess"), LogisticRegressionModel.load(f"{path}/classifier"))
+        grown = spark.read.text(f"{path}/kind").collect()[0][0] == "trees"
+        model = T.Trees.load(spark, f"{path}/trees") if grown else PipelineModel.load(f"{path}/classifier")
+        return cls(Preprocessor.load(spark, f"{path}/preprocess"), model)
 
-    def score(self, raw: DataFrame) -> DataFrame:
-        """Score raw exam rows (NULLs and NaN included): exam_id, probability, prediction."""
-        return MD.score(self.model, vectors(self.prep, raw.withColumn("target", F.lit(0))), ["exam_id"])
+    def score(self, raw: DataFrame, keep: tuple[str, ...] = ("exam_id",)) -> DataFrame:
+        """Score raw exam rows (NULLs and NaN included): ``keep``, probability, prediction."""
+        if not isinstance(self.model, T.Trees):
+            return MD.score(self.model, self.prep.transform(raw, list(keep), as_vector=True), list(keep))
+        p = T.probabilities(raw.sparkSession, {"model": self.model}, [("model", None)])[0]
+        scored = self.prep.transform(raw, list(keep)).select(*keep, p.alias("probability"))
+        return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 
 def model_bundle(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -175,86 +184,103 @@ def _candidate_list(cands: DataFrame) -> list[tuple[str, int, int, dict]]:
     return [(r["family"], r["family_order"], r["candidate"], dict(r["params"])) for r in rows]
 
 
-def _fold_frames(spark: SparkSession, folder: str, seed: int = SEED):
-    split = split_exams(spark, folder, seed)
-    train = split.filter(~F.col("is_test"))
-    folded = S.stratified_folds(train.select("exam_id", "target"), "exam_id", "target", N_FOLDS, seed)
-    exams = train.join(folded.select("exam_id", "fold"), "exam_id").cache()
-    return split, exams
+def _tree_fit(family: str, params: dict) -> tuple[T.TreeFit, int]:
+    """A candidate's trees and the least rows of a node that it splits."""
+    p = {**MD.DEFAULTS[family], **params}
+    trees, depth = int(float(p["n_estimators"])), None if p["max_depth"] is None else int(float(p["max_depth"]))
+    split, rate = int(float(p.get("min_samples_split", 2))), float(p["learning_rate"]) if family == "boosted_trees" else None
+    if trees < 1 or split < 2 or (depth is not None and depth < 1) or (rate is not None and rate <= 0):
+        raise ValueError(f"{family} cannot be fitted with {params}")
+    return T.TreeFit(trees, depth, rate), split
 
 
-def _fits(cands: list[tuple[str, int, int, dict]]) -> list[tuple[str, dict, list[tuple[int, int | None]]]]:
-    """Model fits that cover all candidates: (family, params, [(candidate, rounds)]).
+def _shared_fits(cands: list[tuple[str, int, int, dict]]) -> tuple[list[T.TreeFit], dict]:
+    """The tree fits that cover all candidates, and (fit, trees, depth, min_split) per candidate that can be fitted.
 
-    Boosted candidates that differ only in their number of rounds share the longest fit; the
-    others have a fit each and no ``rounds``.
+    All forests are cut from the largest one. Boosted candidates share a fit if only their rounds differ.
     """
-    fits, shared = [], {}
+    wanted: dict = {}
     for family, _, cand, params in cands:
-        rounds = params.get("n_estimators")
-        if family == "boosted_trees" and rounds is not None and rounds.isdigit():
-            rest = tuple(sorted((k, v) for k, v in params.items() if k != "n_estimators"))
-            shared.setdefault(rest, []).append((cand, int(rounds)))
-        else:
-            fits.append((family, params, [(cand, None)]))
-    for rest, members in shared.items():
-        longest = max(rounds for _, rounds in members)
-        fits.append(("boosted_trees", {**dict(rest), "n_estimators": str(longest)}, members))
-    return fits
-
-
-def cv_scores(spark: SparkSession, folder: str, grid: DataFrame | None = None, seed: int = SEED) -> DataFrame:
-    """AUC of every candidate on every fold, preprocessing refitted on the other four folds.
-
-    Each model scores its fold right after its fit and is then dropped: only the fold's labels
-    and probabilities are kept, as a table from which one job takes all areas. A candidate that
-    the model family cannot fit gets a NULL area; any other error ends the search.
+        if family == "logistic_regression":
+            continue
+        try:
+            wanted[family, cand] = _tree_fit(family, params)
+        except ValueError as error:
+            LOG.warning("%s", error)
+    groups: dict = {}
+    for name, (fit, _) in wanted.items():
+        groups.setdefault(None if fit.rate is None else (fit.depth, fit.rate), []).append(name)
+    fits, cuts = [], {}
+    for members in groups.values():
+        depths = [wanted[m][0].depth for m in members]
+        for m in members:
+            fit, split = wanted[m]
+            cuts[m] = (len(fits), fit.trees, fit.depth, split)
+        fits.append(T.TreeFit(max(wanted[m][0].trees for m in members), None if None in depths else max(depths), fit.rate))
+    return fits, cuts
+
+
+def fold_scores(train: DataFrame, grid: DataFrame, seed: int = SEED) -> DataFrame:
+    """AUC of every candidate on every fold of ``train``, preprocessing refitted on the other four folds.
+
+    Only the folds' labels and probabilities are kept, as a table from which one job takes all
+    areas. A candidate that its family cannot fit gets a NULL area; any other error ends the search.
     """
-    grid = grid if grid is not None else read_table(spark, folder, "search_grid")
+    spark = train.sparkSession
     cands = _candidate_list(grid_candidates_of(grid))
-    _, exams = _fold_frames(spark, folder, seed)
+    train = train.cache()
+    exams = S.stratified_folds(train, "exam_id", "target", N_FOLDS, seed).cache()
     sizes = {r["fold"]: r["count"] for r in exams.groupBy("fold").count().collect()}
     total = sum(sizes.values())
-    scores = f"{output_root(spark)}/tabscore/cv_scores/{uuid.uuid4().hex}"
-
-    def prepare(fold):
-        fit_rows = exams.filter(F.col("fold") != fold)
-        prep = Preprocessor.fit(fit_rows)
-        n_train = total - sizes.get(fold, 0)
-        return (fold, n_train, _packed(vectors(prep, fit_rows), n_train).cache(),
-                _packed(vectors(prep, exams.filter(F.col("fold") == fold)), total - n_train).cache())
-
-    def run(job):
-        (family, params, members), (fold, n_train, train, valid) = job
-        try:
-            model = MD.fit(family, params, train, n_train)
-        except (IllegalArgumentException, ValueError) as error:
-            LOG.warning("%s cannot be fitted with %s: %s", family, params, error)
-            return False
-        for cand, rounds in members:
-            part = MD.score(model if rounds is None else MD.first_rounds(model, rounds), valid, ["label"])
-            part.select(F.col("label").cast("int").alias("target"), "probability").write.parquet(
-                f"{scores}/family={family}/candidate={cand}/fold={fold}")
-        return True
-
-    with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
-        folds = list(pool.map(prepare, range(N_FOLDS)))
-        # The longest fits start first, so that none is left to run alone at the end.
-        fits = sorted(_fits(cands), key=lambda f: FIT_ORDER.index(f[0]) if f[0] in FIT_ORDER else 0)
-        fitted = list(pool.map(run, [(fit, fold) for fit in fits for fold in folds]))
-    for _, _, train, valid in folds:
-        train.unpersist()
-        valid.unpersist()
+    n_train = {fold: total - sizes.get(fold, 0) for fold in range(N_FOLDS)}
+    work = f"{output_root(spark)}/tabscore/search/{uuid.uuid4().hex}"
+    fits, cuts = _shared_fits(cands)
+    penalties = {cand: float({**MD.DEFAULTS[family], **params}["C"]) for family, _, cand, params in cands if family == "logistic_regression"}
+    penalties = {cand: c for cand, c in penalties.items() if c > 0}
+
+    preps = Preprocessor.fit_without(exams, "fold", N_FOLDS)
+    parts = [prep.transform(exams.filter(F.col("fold") != fold), [F.lit(fold).alias("part"), F.col("exam_id").alias("key"),
+                                                                  F.col("target").cast("double").alias("label")])
+             for fold, prep in enumerate(preps)]
+    rows = reduce(DataFrame.unionByName, parts)
+    with ThreadPoolExecutor(1) as beside:
+        linear = beside.submit(T.fit_linear, rows, list(penalties.values()), n_train) if penalties else None
+        if fits:
+            T.fit_trees(rows, fits, n_train).write.partitionBy("part").parquet(f"{work}/trees")
+        lines = linear.result() if linear else {}
+
+    def score(fold):
+        models = {("logistic_regression", cand): lines[fold, i] for i, cand in enumerate(penalties) if (fold, i) in lines}
+        scored = [(name, name, None) for name in models]
+        if fits:
+            models |= T.ensembles(spark.read.schema(f"part int, fit int, start int, {T.TREES_SCHEMA}").parquet(f"{work}/trees").where(F.col("part") == fold))
+            scored += [(name, cut[0], cut[1:]) for name, cut in cuts.items() if cut[0] in models]
+        if not scored:
+            return
+        p = T.probabilities(spark, models, [(model, cut) for _, model, cut in scored])
+        names = F.array(*[F.struct(F.lit(family).alias("family"), F.lit(cand).alias("candidate")) for (family, cand), _, _ in scored])
+        valid = preps[fold].transform(exams.filter(F.col("fold") == fold), ["target"]).select("target", F.posexplode(p).alias("i", "probability"))
+        valid.select(F.element_at(names, F.col("i") + 1).alias("name"), "target", "probability").select(
+            "name.*", "target", "probability").write.parquet(f"{work}/scores/fold={fold}")
+
+    with ThreadPoolExecutor(SCORE_THREADS) as pool:
+        list(pool.map(score, range(N_FOLDS)))
     exams.unpersist()
+    train.unpersist()
 
     out = spark.createDataFrame(
-        [(family, cand, fold, n_train, total - n_train) for family, _, cand, _ in cands for fold, n_train, _, _ in folds],
+        [(family, cand, fold, n, total - n) for family, _, cand, _ in cands for fold, n in n_train.items()],
         "family string, candidate int, fold int, n_train bigint, n_valid bigint")
-    keys = ["family", "candidate", "fold"]
-    if not any(fitted):
+    if not cuts and not lines:
         return out.withColumn("roc_auc", F.lit(None).cast("double"))
-    scored = spark.read.schema("target int, probability double, family string, candidate int, fold int").parquet(scores)
-    return out.join(M.roc_auc(scored, keys, "target", "probability").select(*keys, "roc_auc"), keys, "left")
+    keys = ["family", "candidate", "fold"]
+    return out.join(M.roc_auc(spark.read.parquet(f"{work}/scores"), keys, "target", "probability").select(*keys, "roc_auc"), keys, "left")
+
+
+def cv_scores(spark: SparkSession, folder: str, grid: DataFrame | None = None, seed: int = SEED) -> DataFrame:
+    """:func:`fold_scores` of the training side of the labelled exams."""
+    grid = grid if grid is not None else read_table(spark, folder, "search_grid")
+    return fold_scores(split_exams(spark, folder, seed).filter(~F.col("is_test")).drop("is_test"), grid, seed)
 
 
 def _packed(rows: DataFrame, n: int) -> DataFrame:
@@ -287,56 +313,10 @@ def best_params(spark: SparkSession, folder: str) -> DataFrame:
         "family", "candidate", "params", "mean_cv_auc")
 
 
-def train_select_publish(spark: SparkSession, folder: str, out_dir: str | None = None,
-                         grid: DataFrame | None = None) -> DataFrame:
-    """Split, tune, refit the best candidate per family, evaluate on the test rows, rank, publish.
-
-    Writes the comparison table, a run-log row per family, every refitted model, and the
-    champion's model folder and metadata record under the output folder.
-    """
-    out = job_folder(spark, "train_select_publish", folder, out_dir)
-    grid = grid if grid is not None else read_table(spark, folder, "search_grid")
-    cands = grid_candidates_of(grid)
-    ranked = rank_candidates(cv_scores(spark, folder, grid), cands).cache()
-    best = ranked.filter(F.col("rank") == 1).orderBy("family_order").collect()
-    split = split_exams(spark, folder).cache()
-    train_rows = split.filter(~F.col("is_test"))
-    prep = Preprocessor.fit(train_rows)
-    n_train = train_rows.count()
-    train = _packed(vectors(prep, train_rows), n_train).cache()
-    test = vectors(prep, split.filter(F.col("is_test"))).cache()
-    prep.save(spark, f"{out}/models/preprocess")
-    scored_parts, models = [], {}
-    for r in best:
-        params = dict(r["params"])
-        model = MD.fit(r["family"], params, train, n_train)
-        model.write().overwrite().save(f"{out}/models/{r['family']}")
-        models[r["family"]] = model
-        scored_parts.append(MD.score(model, test, ["exam_id", "label"]).select(
-            F.lit(r["family"]).alias("model"), F.col("label").cast("int").alias("target"), "prediction",
-            "probability"))
-    scored = scored_parts[0]
-    for p in scored_parts[1:]:
-        scored = scored.unionByName(p)
-    metrics = M.with_ratios(M.confusion_counts(scored, ["model"])).join(
-        M.roc_auc(scored, ["model"], "target", "probability").select("model", "roc_auc"), "model")
-    info = spark.createDataFrame(
-        [(r["family"], r["family_order"], json.dumps(dict(r["params"]), sort_keys=True), r["mean_cv_auc"])
-         for r in best], "model string, family_order int, best_params string, cv_best_roc_auc double")
-    w = Window.orderBy(F.col("roc_auc").desc_nulls_last(), "family_order")
-    table = metrics.join(info, "model").select(
-        "model", "best_params", "accuracy", "precision", "recall", "f1_score", "roc_auc", "cv_best_roc_auc",
-        F.row_number().over(w).cast("int").alias("rank"), "tp", "fp", "fn", "tn")
-    table.write.mode("overwrite").parquet(f"{out}/model_comparison")
-    comparison = spark.read.parquet(f"{out}/model_comparison")
-    comparison.select(F.current_timestamp().alias("logged_ts"), "*").write.mode("append").parquet(f"{out}/training_runs")
-    champ = comparison.filter(F.col("rank") == 1).collect()[0]
-    models[champ["model"]].write().overwrite().save(f"{out}/champion/classifier")
-    prep.save(spark, f"{out}/champion/preprocess")
-    meta = {"best_model": champ["model"], "best_params": json.loads(champ["best_params"]),
-            "metrics": {k: champ[k] for k in ("accuracy", "precision", "recall", "f1_score", "roc_auc")},
-            "feature_columns": list(EXAM_SPEC.features)}
-    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{out}/champion/metadata")
-    return comparison.select("model", "best_params", "accuracy", "precision", "recall", "f1_score", "roc_auc",
-                             "cv_best_roc_auc", "rank")
+def refit(family: str, params: dict, prep: Preprocessor, rows: DataFrame, n: int):
+    """Fit one candidate on all ``n`` rows: in one task if they are few, else with MLlib's distributed fit."""
+    keep = [F.lit(0).alias("part"), F.col("exam_id").alias("key"), F.col("target").cast("double").alias("label")]
+    if family == "logistic_regression" or n > T.FIT_ROWS:
+        return MD.fit(family, params, _packed(prep.transform(rows, keep, as_vector=True), n), n)
+    fit, split = _tree_fit(family, params)
+    return T.ensembles(T.fit_trees(prep.transform(rows, keep), [fit], {0: n}))[0].cut(min_split=split)

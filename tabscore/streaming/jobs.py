@@ -16,6 +16,8 @@ The production model is read once when a query starts and compiled into an expre
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,23 +69,27 @@ def scored_requests(stream: DataFrame, model: ServingModel) -> DataFrame:
     return checked.select("request_id", "received_ts", *FEATURE_ORDER, *cols)
 
 
-def append_once(spark: SparkSession, scored: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """Write each available request to ``sink`` once, however late it comes, and read the table.
+def append_once(spark: SparkSession, scored: DataFrame, sink: str, checkpoint: str, keep: Column | None = None) -> DataFrame:
+    """Write each available request that passes ``keep`` to ``sink`` once, however late it comes, and read the table.
 
-    A batch drops its own copies and those that other batches have written for the same
-    days; copies of a request share ``received_ts``. It has a folder of its own, which a
-    replay after a failure overwrites.
+    A batch drops its own copies and those that other batches have written at the same moments:
+    copies of a request share ``received_ts``, so a batch looks only at the days and, within them,
+    the times that it has rows of. It has a folder of its own, which a replay after a failure overwrites.
     """
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in scored.schema)}, batch bigint, day date"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["request_id"]).withColumn("day", F.to_date("received_ts"))
-        days = [r.day for r in rows.select("day").distinct().collect()]
+        # Kept before the filter: pushed below it, the filter would decode and score every request again.
+        batch.persist()
+        rows = (batch if keep is None else batch.where(keep)).dropDuplicates(["request_id"]).withColumn("day", F.to_date("received_ts"))
         if batch_id:
+            span = rows.groupBy("day").agg(F.min("received_ts").alias("first"), F.max("received_ts").alias("last")).collect()
+            seen = [(F.col("day") == r["day"]) & F.col("received_ts").between(r["first"], r["last"]) for r in span if r["day"] is not None]
             written = batch.sparkSession.read.schema(schema).parquet(sink)
-            others = written.where((F.col("batch") != batch_id) & F.col("day").isin(days))
+            others = written.where((F.col("batch") != batch_id) & reduce(or_, seen, F.col("day").isNull()))
             rows = rows.join(others.select("request_id"), "request_id", "left_anti")
         rows.write.mode("overwrite").partitionBy("day").parquet(f"{sink}/batch={batch_id}")
+        batch.unpersist()
 
     query = (scored.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
              .trigger(availableNow=True).start())
@@ -112,9 +118,9 @@ def prediction_log(spark: SparkSession, folder: str, out_dir: str | None = None,
     src = source or f"{folder}/score_requests.parquet"
     for _ in range(restarts + 1):
         model = serving_model(spark, folder)
-        scored = scored_requests(file_stream(spark, src, 1), model).filter(F.col("status") == 200)
+        scored = scored_requests(file_stream(spark, src, 1), model)
         written = append_once(spark, scored.select("request_id", "received_ts", *FEATURE_ORDER, "prediction", "probability"),
-                              f"{out}/predictions", f"{out}/_checkpoints/predictions")
+                              f"{out}/predictions", f"{out}/_checkpoints/predictions", keep=F.col("prediction").isNotNull())
     return written
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tabscore.operators.metrics import roc_auc
+from tabscore.plans import publishing as PB
 from tabscore.plans import training as TR
 from tests.conftest import data_dir
 
@@ -66,26 +69,71 @@ def test_minimum_slice(spark):
     assert row["roc_auc"] > 0.75 and row["n_train"] + row["n_test"] > 0
 
 
-def test_full_job_on_small_grid(spark, scratch_dir):
+def _small_grid(spark):
     # A made-up small grid keeps the cross-validated search quick.
-    grid = spark.createDataFrame([
+    return spark.createDataFrame([
         ("logistic_regression", 1, "C", ["0.1", "1", "-1"]),
         ("random_forest", 2, "n_estimators", ["5"]), ("random_forest", 2, "max_depth", [None, "3"]),
         ("boosted_trees", 3, "n_estimators", ["3", "5"]), ("boosted_trees", 3, "max_depth", ["2"]),
         ("boosted_trees", 3, "learning_rate", ["0.1"])],
         "family string, family_order int, param string, param_values array<string>")
-    folder = data_dir("sf0.001")
-    out = TR.train_select_publish(spark, folder, scratch_dir, grid).collect()
-    assert sorted(r["rank"] for r in out) == [1, 2, 3]
-    assert all(r["roc_auc"] > 0.5 for r in out)
-    folds = TR.cv_scores(spark, folder, grid).collect()
+
+
+def test_search_ranks_every_candidate(spark):
+    grid, folder = _small_grid(spark), data_dir("sf0.001")
+    scores = TR.cv_scores(spark, folder, grid).cache()
+    folds = scores.collect()
     assert len(folds) == 7 * 5
     # A negative penalty cannot be fitted: no score, and the last rank.
     assert {(r["family"], r["candidate"]) for r in folds if r["roc_auc"] is None} == {("logistic_regression", 2)}
-    ranked = TR.rank_candidates(TR.cv_scores(spark, folder, grid), TR.grid_candidates_of(grid)).collect()
+    ranked = TR.rank_candidates(scores, TR.grid_candidates_of(grid)).collect()
     assert [r["rank"] for r in ranked if r["mean_cv_auc"] is None] == [3]
     assert len({r["n_train"] + r["n_valid"] for r in folds}) == 1
-    assert spark.read.text(f"{scratch_dir}/champion/metadata").count() == 1
+
+
+def test_runs_are_recorded_and_kept(spark, scratch_dir):
+    folder, grid = data_dir("sf0.001"), _small_grid(spark)
+    first = PB.training_run_records(spark, folder, scratch_dir, grid).collect()
+    table = spark.read.parquet(f"{scratch_dir}/model_comparison").collect()
+    assert sorted(r["rank"] for r in table) == [1, 2, 3] and all(r["roc_auc"] > 0.5 for r in table)
+    champion = next(r for r in table if r["rank"] == 1)
+    record = json.loads(spark.read.text(f"{scratch_dir}/champion/metadata").collect()[0][0])
+    assert (record["run_id"], record["best_model"]) == (champion["run_id"], champion["model"])
+    for run in table:
+        curve = sorted((r for r in first if r["run_id"] == run["run_id"]), key=lambda r: -r["threshold"])
+        assert {r["is_champion"] for r in curve} == {run["rank"] == 1}
+        assert curve[-1]["fn"] == curve[-1]["tn"] == 0 and len({r["tp"] + r["fn"] for r in curve}) == 1
+        # The recorded counts are those of a plain recount over the recorded scores.
+        scores = [(r["target"], r["probability"]) for r in spark.read.parquet(f"{scratch_dir}/run_scores/run_id={run['run_id']}").collect()]
+        for point in (curve[0], curve[len(curve) // 2], curve[-1]):
+            above = [y for y, p in scores if p >= point["threshold"]]
+            assert (point["tp"], point["fp"]) == (sum(above), len(above) - sum(above))
+    PB.training_run_records(spark, folder, scratch_dir, grid)
+    kept = spark.read.parquet(f"{scratch_dir}/run_curves").where(F.col("run_id").isin([r["run_id"] for r in table]))
+    assert kept.count() == len(first) and spark.read.parquet(f"{scratch_dir}/run_log").count() == 6
+
+
+@pytest.mark.parametrize("family", ["logistic_regression", "random_forest", "boosted_trees"])
+def test_every_family_is_served_as_saved(spark, scratch_dir, family):
+    exams = TR.labelled(spark, data_dir("odd"))
+    prep, n = TR.Preprocessor.fit(exams), exams.count()
+    params = {} if family == "logistic_regression" else {"n_estimators": "7", "max_depth": "4"}
+    bundle = TR.ModelBundle(prep, TR.refit(family, params, prep, exams, n))
+    bundle.save(spark, scratch_dir)
+    before, after = ({r["exam_id"]: r["probability"] for r in b.score(exams).collect()}
+                     for b in (bundle, TR.ModelBundle.load(spark, scratch_dir)))
+    assert before == after and len(before) == n
+
+
+def test_requests_are_answered_by_the_retrained_champion(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    answers = PB.retrain_and_serve(spark, folder, scratch_dir, _small_grid(spark)).collect()
+    assert len(answers) == spark.read.parquet(f"{folder}/score_requests.parquet").select("request_id").distinct().count()
+    champion = spark.read.parquet(f"{scratch_dir}/model_comparison").where("rank = 1").collect()[0]["model"]
+    assert {r["model_used"] for r in answers} == {champion}
+    served = [r for r in answers if r["status"] == 200]
+    assert served and all(r["label"] == ("Disease" if r["prediction"] else "No disease") for r in served)
+    assert len(served) == spark.read.parquet(f"{scratch_dir}/prediction_log").count()
 
 
 def test_first_rounds_equal_a_shorter_fit(spark):
