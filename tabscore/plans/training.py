@@ -320,3 +320,19 @@ def refit(family: str, params: dict, prep: Preprocessor, rows: DataFrame, n: int
         return MD.fit(family, params, _packed(prep.transform(rows, keep, as_vector=True), n), n)
     fit, split = _tree_fit(family, params)
     return T.ensembles(T.fit_trees(prep.transform(rows, keep), [fit], {0: n}))[0].cut(min_split=split)
+
+
+def patient_cross_validation(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+    """Out-of-fold probabilities of every labelled exam, all exams of a patient being in one fold."""
+    fold = F.pmod(F.xxhash64(F.lit(seed), "patient_id"), F.lit(N_FOLDS)).cast("int")
+    exams = labelled(spark, folder).withColumn("fold", fold).cache()
+    sizes = {r["fold"]: r["count"] for r in exams.groupBy("fold").count().collect()}
+    preps = Preprocessor.fit_without(exams, "fold", N_FOLDS)
+
+    def score(fold):
+        n = sum(sizes.values()) - sizes[fold]
+        model = refit("logistic_regression", {"C": "0.1"}, preps[fold], exams.where(F.col("fold") != fold), n)
+        return ModelBundle(preps[fold], model).score(exams.where(F.col("fold") == fold), ("exam_id", "patient_id", "fold", "target"))
+
+    with ThreadPoolExecutor(N_FOLDS) as pool:
+        return reduce(DataFrame.unionByName, pool.map(score, sorted(sizes))).drop("prediction")

@@ -6,9 +6,9 @@ that a restart resumes without loss or duplicates:
 * scoring and the prediction log drop redelivered copies with watermarked de-duplication
   (copies are identical, so they share ``received_ts``) and append to Parquet sinks, which
   commit each micro-batch exactly once through the checkpoint;
-* live panels aggregate sliding windows in update mode; every micro-batch appends the
-  windows it changed, tagged with its batch id, and readers keep the latest version of each
-  window. A restarted batch re-appends under the same id, so the latest version is unchanged.
+* live panels count requests per five seconds in update mode; every micro-batch appends the
+  counts it changed, tagged with its batch id. Readers keep the latest version of each and merge
+  them into sliding windows. A restarted batch re-appends under the same id, which changes nothing.
 
 The production model is read once when a query starts and compiled into an expression.
 """
@@ -138,22 +138,28 @@ def _p95(total: Column, counts: list[Column]) -> Column:
     return F.when(total > 0, expr)
 
 
-def panel_windows(stream: DataFrame) -> DataFrame:
-    """Sliding five-minute windows ending every 5 s, covering (end - 5 min, end], per handler."""
+def panel_panes(stream: DataFrame) -> DataFrame:
+    """Request counts of each five seconds (end - 5 s, end] and handler: one state row for each."""
     uniq = stream.withWatermark("ts", LOG_WATERMARK).dropDuplicates(["req_id", "ts"])
     # Spark windows are [start, end); starting them one microsecond later makes them (start, end]. The window
     # must be on ts itself, or it loses the watermark and its state is kept for ever.
     lat = F.col("latency_s")
-    agg = uniq.groupBy(F.window("ts", "5 minutes", "5 seconds", "1 microsecond").alias("w"), "handler").agg(
+    agg = uniq.groupBy(F.window("ts", "5 seconds", "5 seconds", "1 microsecond").alias("w"), "handler").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if((F.col("status") >= 500) & (F.col("status") <= 599)).alias("errors"),
         F.count(lat).alias("n_lat"),
         *[F.count_if(lat <= b).alias(f"c{i}") for i, b in enumerate(PANEL_BOUNDS)])
+    return agg.select((F.col("w.end") - F.expr("INTERVAL 1 MICROSECOND")).alias("pane_end"), *agg.columns[1:])
+
+
+def panel_windows(panes: DataFrame) -> DataFrame:
+    """Sliding five-minute windows ending every 5 s, covering (end - 5 min, end], per handler, merged from panes."""
+    ends = F.explode(F.sequence("pane_end", F.col("pane_end") + F.expr("INTERVAL 295 SECONDS"), F.expr("INTERVAL 5 SECONDS")))
+    sums = [c for c in panes.columns if c not in ("pane_end", "handler")]
+    merged = panes.withColumn("window_end", ends).groupBy("window_end", "handler").agg(*[F.sum(c).alias(c) for c in sums])
     counts = [F.col(f"c{i}") for i in range(len(PANEL_BOUNDS))]
-    return agg.select((F.col("w.end") - F.expr("INTERVAL 1 MICROSECOND")).alias("window_end"), "handler", "requests",
-                      (F.col("requests") / 300.0).alias("request_rate"),
-                      (F.col("errors") / 300.0).alias("error_rate"),
-                      _p95(F.col("n_lat"), counts).alias("p95_latency"))
+    return merged.select("window_end", "handler", "requests", (F.col("requests") / 300.0).alias("request_rate"),
+                         (F.col("errors") / 300.0).alias("error_rate"), _p95(F.col("n_lat"), counts).alias("p95_latency"))
 
 
 def latest_versions(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -167,14 +173,14 @@ def monitor_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
     """Live request-rate, error-rate and p95 panels from the HTTP log, checkpointed and restartable."""
     out = _out(spark, out_dir, folder)
     src = source or f"{folder}/http_requests.parquet"
-    changes = f"{out}/monitor_panel_changes"
+    changes = f"{out}/monitor_pane_changes"
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(changes)
 
     for _ in range(restarts + 1):
-        q = (panel_windows(file_stream(spark, src, 1)).writeStream.outputMode("update")
-             .option("checkpointLocation", f"{out}/_checkpoints/monitor_panels")
+        q = (panel_panes(file_stream(spark, src, 1)).writeStream.outputMode("update")
+             .option("checkpointLocation", f"{out}/_checkpoints/monitor_panes")
              .foreachBatch(append_changes).trigger(availableNow=True).start())
         q.awaitTermination()
-    return latest_versions(spark.read.parquet(changes), ["window_end", "handler"])
+    return panel_windows(latest_versions(spark.read.parquet(changes), ["pane_end", "handler"]))
