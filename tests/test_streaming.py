@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tabscore.plans import scoring as SC
@@ -49,5 +51,12 @@ def test_monitor_stream_windows(spark, scratch_dir):
     keys = {(r["window_end"], r["handler"]) for r in rows}
     assert len(keys) == len(rows)
     assert all(r["window_end"].second % 5 == 0 and r["request_rate"] == r["requests"] / 300 for r in rows)
-    log = spark.read.parquet(f"{folder}/http_requests.parquet").dropDuplicates(["req_id"])
-    assert max(r["requests"] for r in rows) <= log.count()
+    expected = {}
+    for r in spark.read.parquet(f"{folder}/http_requests.parquet").dropDuplicates(["req_id"]).collect():
+        # Microseconds since the epoch: the first window end at or after the request, and the 59 after it.
+        first = -(-round(r["ts"].replace(tzinfo=dt.timezone.utc).timestamp() * 1e6) // 5_000_000) * 5
+        for end in range(first, first + 300, 5):
+            requests, errors = expected.get((end, r["handler"]), (0, 0))
+            expected[end, r["handler"]] = requests + 1, errors + (500 <= r["status"] <= 599)
+    assert expected == {(r["window_end"].replace(tzinfo=dt.timezone.utc).timestamp(), r["handler"]): (r["requests"], round(r["error_rate"] * 300))
+                        for r in rows}

@@ -151,3 +151,11 @@ def test_equal_means_rank_by_candidate_number(spark):
                                   "family string, candidate int, fold int, roc_auc double")
     cands = spark.sql("SELECT 'f' family, 1 family_order, CAST(id AS INT) candidate, map('a', 'b') params FROM range(3)")
     assert {r["candidate"]: r["rank"] for r in TR.rank_candidates(folds, cands).collect()} == {2: 1, 0: 2, 1: 3}
+
+
+def test_patients_stay_in_one_fold(spark):
+    rows = TR.patient_cross_validation(spark, data_dir("sf0.001")).collect()
+    folds = {(r["patient_id"], r["fold"]) for r in rows}
+    assert len(folds) == len({patient for patient, _ in folds}) and {fold for _, fold in folds} == set(range(5))
+    sick, well = ([r["probability"] for r in rows if r["target"] == y] for y in (1, 0))
+    assert sum(a > b for a in sick for b in well) > 0.75 * len(sick) * len(well)
