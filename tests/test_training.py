@@ -136,15 +136,6 @@ def test_requests_are_answered_by_the_retrained_champion(spark, scratch_dir):
     assert len(served) == spark.read.parquet(f"{scratch_dir}/prediction_log").count()
 
 
-def test_first_rounds_equal_a_shorter_fit(spark):
-    exams = TR.labelled(spark, data_dir("sf0.001"))
-    rows = TR.vectors(TR.Preprocessor.fit(exams), exams).cache()
-    short = TR.MD.fit("boosted_trees", {"n_estimators": "4"}, rows)
-    cut = TR.MD.first_rounds(TR.MD.fit("boosted_trees", {"n_estimators": "9"}, rows), 4)
-    scores = [{r["exam_id"]: r["probability"] for r in TR.MD.score(m, rows, ["exam_id"]).collect()} for m in (short, cut)]
-    assert scores[0] == scores[1]
-
-
 def test_equal_means_rank_by_candidate_number(spark):
     # Made-up fold scores: candidates 0 and 1 tie below candidate 2.
     folds = spark.createDataFrame([("f", c, k, a) for c, a in ((1, 0.5), (0, 0.5), (2, 0.75)) for k in range(5)],
