@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.operators.ordered import DEFAULT_BUCKETS, number_rows_desc, running_totals_desc
+from tabscore.operators.ordered import number_rows_desc, running_totals_desc
 
 
 def _safe_ratio(num: Column, den: Column, zero_value: float | None = 0.0) -> Column:
@@ -64,14 +64,13 @@ def score_counts(df: DataFrame, groups: list[str], label: str, score: str) -> Da
         F.count_if(F.col(label) != 1).alias("neg"))
 
 
-def roc_auc(df: DataFrame, groups: list[str], label: str = "target", score: str = "score",
-            n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def roc_auc(df: DataFrame, groups: list[str], label: str = "target", score: str = "score") -> DataFrame:
     """Exact AUC per group, tied scores counting half; NULL when a class is absent.
 
     ``sum(neg * (pos_above + pos / 2)) / (P * N)`` over distinct scores, in doubles.
     """
     counts = score_counts(df, groups, label, score)
-    run = running_totals_desc(counts, groups, score, ["pos"], n_buckets)
+    run = running_totals_desc(counts, groups, score, ["pos"])
     pairs = F.col("neg").cast("double") * ((F.col("cum_pos") - F.col("pos")).cast("double")
                                            + F.col("pos").cast("double") / 2.0)
     agg = run.groupBy(*groups).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
@@ -82,7 +81,7 @@ def roc_auc(df: DataFrame, groups: list[str], label: str = "target", score: str
 
 
 def roc_curve(df: DataFrame, groups: list[str], label: str = "target", score: str = "score",
-              drop_intermediate: bool = True, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              drop_intermediate: bool = True) -> DataFrame:
     """ROC points per group: (point, threshold, fpr, tpr), starting at (0, 0) with +inf.
 
     Thresholds are the distinct scores in descending order; a row counts as positive when
@@ -90,13 +89,13 @@ def roc_curve(df: DataFrame, groups: list[str], label: str = "target", score: st
     dropped when both running counts have zero second difference there.
     """
     counts = score_counts(df, groups, label, score)
-    run = running_totals_desc(counts, groups, score, ["pos", "neg"], n_buckets, lead_cols=["pos", "neg"])
+    run = running_totals_desc(counts, groups, score, ["pos", "neg"], lead_cols=["pos", "neg"])
     first = (F.col("cum_pos") == F.col("pos")) & (F.col("cum_neg") == F.col("neg"))
     last = F.col("next_pos").isNull()
     straight = (F.col("next_pos") == F.col("pos")) & (F.col("next_neg") == F.col("neg"))
     keep = first | last | ~straight if drop_intermediate else F.lit(True)
     kept = run.filter(keep).select(*groups, score, F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"))
-    numbered = number_rows_desc(kept, groups, score, "point", n_buckets, start=1)
+    numbered = number_rows_desc(kept, groups, score, "point", start=1)
     totals = counts.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     origin = totals.select(*groups, F.lit(0).alias("point"), F.lit(float("inf")).alias("threshold"),
                            F.lit(0).cast("bigint").alias("tp"), F.lit(0).cast("bigint").alias("fp"))

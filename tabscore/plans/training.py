@@ -229,7 +229,7 @@ def fold_scores(train: DataFrame, grid: DataFrame, seed: int = SEED) -> DataFram
     spark = train.sparkSession
     cands = _candidate_list(grid_candidates_of(grid))
     train = train.cache()
-    exams = S.stratified_folds(train, "exam_id", "target", N_FOLDS, seed).cache()
+    exams = packed(S.stratified_folds(train, "exam_id", "target", N_FOLDS, seed), train.count()).cache()
     sizes = {r["fold"]: r["count"] for r in exams.groupBy("fold").count().collect()}
     total = sum(sizes.values())
     n_train = {fold: total - sizes.get(fold, 0) for fold in range(N_FOLDS)}
@@ -280,11 +280,15 @@ def fold_scores(train: DataFrame, grid: DataFrame, seed: int = SEED) -> DataFram
 def cv_scores(spark: SparkSession, folder: str, grid: DataFrame | None = None, seed: int = SEED) -> DataFrame:
     """:func:`fold_scores` of the training side of the labelled exams."""
     grid = grid if grid is not None else read_table(spark, folder, "search_grid")
-    return fold_scores(split_exams(spark, folder, seed).filter(~F.col("is_test")).drop("is_test"), grid, seed)
+    split = split_exams(spark, folder, seed)
+    return fold_scores(packed(split.filter(~F.col("is_test")).drop("is_test"), labelled(spark, folder).count()), grid, seed)
 
 
-def _packed(rows: DataFrame, n: int) -> DataFrame:
-    """``n`` rows in as many partitions as they fill, as every step of a fit runs one task for each."""
+def packed(rows: DataFrame, n: int) -> DataFrame:
+    """``n`` rows in as many partitions as they fill.
+
+    Every step of a fit runs one task for each, and a cached table keeps all partitions of its last shuffle.
+    """
     return rows.coalesce(max(1, math.ceil(n / ROWS_PER_TASK)))
 
 
@@ -317,7 +321,7 @@ def refit(family: str, params: dict, prep: Preprocessor, rows: DataFrame, n: int
     """Fit one candidate on all ``n`` rows: in one task if they are few, else with MLlib's distributed fit."""
     keep = [F.lit(0).alias("part"), F.col("exam_id").alias("key"), F.col("target").cast("double").alias("label")]
     if family == "logistic_regression" or n > T.FIT_ROWS:
-        return MD.fit(family, params, _packed(prep.transform(rows, keep, as_vector=True), n), n)
+        return MD.fit(family, params, packed(prep.transform(rows, keep, as_vector=True), n), n)
     fit, split = _tree_fit(family, params)
     return T.ensembles(T.fit_trees(prep.transform(rows, keep), [fit], {0: n}))[0].cut(min_split=split)
 
