@@ -16,6 +16,7 @@ and streams alike. The same table is what :meth:`Preprocessor.save` writes.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -29,6 +30,9 @@ from tabscore.spec import EXAM_SPEC, FeatureSpec
 # The fitted statistics are model parameters; more categories than this is not a category.
 MAX_CATEGORIES_PER_FEATURE = 10_000
 
+# Distinct values of a partition of cached value counts.
+COUNTS_PER_TASK = 1_000_000
+
 STATS_SCHEMA = "feature string, kind string, fill double, mean double, std double, categories array<double>"
 
 
@@ -110,9 +114,11 @@ class Preprocessor:
         """For each fold, what :meth:`fit` learns from the rows of all other folds, in one pass over ``rows``."""
         others = F.explode(F.filter(F.sequence(F.lit(0), F.lit(n_folds - 1)), lambda f: f != F.col(fold)))
         sizes = {r[fold]: r["count"] for r in rows.groupBy(fold).count().collect()}
+        # A cached table keeps all partitions of its last shuffle, so few counts are packed into few of them.
+        most = sum(sizes.values()) * len(spec.features) * n_folds
         # The values of each fold are counted first: only these counts are repeated.
         counts = value_counts(rows, spec.features, (fold,)).withColumn("part", others).groupBy("part", "feature", "value").agg(
-            F.sum("cnt").alias("cnt")).persist()
+            F.sum("cnt").alias("cnt")).coalesce(math.ceil(most / COUNTS_PER_TASK) or 1).persist()
         keys = ("part", "feature")
         medians = median_values(counts.where(F.col("feature").isin(*spec.numeric)), keys)
         off = F.col("value") - F.col("median")
