@@ -100,3 +100,16 @@ def test_texts_that_share_a_key_or_have_none(spark):
     assert sorted((str(k[0]), str(r.class_id), r.n_links) for k, r in out.items()) == [
         ("1", "1", 1), ("1", "1", 1), ("2", "1", 1), ("3", "1", 1), ("9", "9", 0), ("None", "None", 1), ("None", "None", 1)]
     assert sorted(str(k[0]) for k, r in out.items() if r.stays) == ["1", "1", "9", "None"]
+
+
+def test_recall_of_lone_pairs(spark):
+    """At the default setting, pairs just above the threshold are found without a third text that connects them."""
+    rng, rows = random.Random(8), []
+    for i in range(300):
+        text = words(rng, 120)
+        copy = list(text)
+        copy[30], copy[80] = "edited", "twice"
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(copy))]
+    linked = [len(shingles(a[1]) & shingles(b[1])) >= 0.8 * len(shingles(a[1]) | shingles(b[1])) for a, b in zip(rows[::2], rows[1::2])]
+    found = near_duplicates(frame(spark, rows)).where("n_links = 1 and class_id = doc_id - doc_id % 2").count()
+    assert all(linked) and found >= 0.99 * len(rows)
