@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.llm.arrow import binary_rows, binary_slices, numbers, small_batches, whole_groups
-from tabscore.llm.graph import components
+from tabscore.llm.graph import PARTS, components, with_group_values
 from tabscore.llm.storage import stored
 from tabscore.llm.words import hash_words, mix, shingle_sets
 from tabscore.sources.tables import read_table
@@ -59,19 +59,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     runs = _runs_needed(threshold, recall)
     sets = stored(docs.mapInArrow(
         partial(_signatures, words=words, runs=runs, threshold=threshold),
-        f"id {id_type}, text_hash bigint, set_id bigint, size int, tokens binary, paths array<bigint>"), "sets")
+        f"id {id_type}, text_hash bigint, set_id bigint, size int, tokens binary, paths array<bigint>")
+        .withColumn("part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(PARTS))), "sets")
     # The text that stands for a set: the one with the smallest key, null keys last.
     text_name = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")
     distinct = stored(sets.where("set_id is not null").groupBy("set_id").agg(
         F.min(text_name).alias("first"), F.count("*").alias("n_copies"), F.first("size").alias("size"),
-        F.first("tokens").alias("tokens"), F.first("paths").alias("paths")), "distinct-sets")
+        F.first("tokens").alias("tokens"), F.first("paths").alias("paths"), F.collect_set("part").alias("parts")), "distinct-sets")
     groups = components(_candidate_links(distinct, threshold))
     links = _exact_links(docs, distinct, groups, words, threshold)
-    linked = distinct.select("set_id", "first", "n_copies").join(links, "set_id", "left")
-    classes = linked.where("root is not null").groupBy("root").agg(F.min("first").alias("least"))
-    named = linked.join(classes, "root", "left").select(
-        "set_id", F.coalesce("least", "first").alias("least"), "n_links", "n_copies")
-    rows = sets.select("id", "text_hash", "set_id").join(named, "set_id", "left")
+    linked = distinct.select("set_id", "first", "n_copies", "parts").join(links, "set_id", "left")
+    named = with_group_values(linked, "root", "set_id", least=(F.min, F.col("first"))).unionByName(
+        linked.where("root is null").withColumn("least", F.col("first"))).select(
+        "set_id", F.explode("parts").alias("part"), "least", "n_links", "n_copies")
+    # Copies of one text are dealt into parts, so that they don't all meet in one task.
+    rows = sets.select("id", "text_hash", "set_id", "part").join(named, ["set_id", "part"], "left")
     return rows.select(
         F.col("id").alias(key), F.when(F.col("set_id").isNull(), F.col("id")).otherwise(F.col("least.id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
@@ -201,10 +203,9 @@ def _search_buckets(batches: Iterable[pa.RecordBatch], threshold: float) -> Iter
 def _exact_links(docs: DataFrame, distinct: DataFrame, groups: DataFrame, words: int, threshold: float) -> DataFrame:
     """``set_id, root, n_links`` of the sets in a candidate group, from their complete shingle sets."""
     sized = groups.withColumnRenamed("node", "set_id").join(distinct.select("set_id", "first", "size"), "set_id")
-    blocks = sized.groupBy("root").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = sized.join(blocks, "root").select(F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash"),
-                                                "root", "set_id", "blocks")
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_ROWS), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    members = with_group_values(sized, "root", "set_id", n=(F.sum, F.lit(1)), shingles=(F.sum, F.col("size"))).select(
+        F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash"), "root", "set_id", blocks.alias("blocks"))
     texts = docs.join(members, docs["id"].eqNullSafe(members["first_id"]) & (docs["text_hash"] == members["first_hash"])).select(
         "text", "root", "set_id", "blocks").mapInArrow(
         partial(_complete_sets, words=words), "set_id bigint, root bigint, blocks int, shingles binary")

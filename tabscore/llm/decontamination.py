@@ -2,10 +2,11 @@
 
 A window of a text is as long as the item it may hold. Windows are only taken where a text
 shares a run of five words with some item of that length, because the similarity is zero
-elsewhere. Windows and items get 126-bit SimHash fingerprints of their words, cut into 42
-blocks. Fingerprints that differ in fewer bits than there are blocks agree in a block, so a
-join on the blocks misses none within the accepted 40 bits. The pairs found are compared
-exactly, by how often each run of words occurs in both.
+elsewhere. Windows and items get 240-bit SimHash fingerprints of their words, cut into 20
+blocks of 12 bits. Each block of a window is looked up among all values that differ from an
+item's block in at most two bits. Fingerprints up to 59 bits apart have such a block, since
+three bits in each of 20 blocks make 60. Unrelated texts differ in about 120 bits. The pairs
+found are compared exactly, by how often each run of words occurs in both.
 """
 
 from __future__ import annotations
@@ -22,9 +23,14 @@ from tabscore.sources.tables import read_table
 
 SHINGLE = 5
 THRESHOLD = 0.8
-BLOCKS = 42
-FAR = 40
+BLOCKS = 20
+BLOCK_BITS = 12
+FLIPS = 2
+FAR = BLOCKS * (FLIPS + 1) - 1
+# Items, their words and their bytes up to which they are sent to every executor.
+BROADCAST_ITEMS = 10_000
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 10_000_000
 
 
 def runs(words: Column, size: Column | int) -> Column:
@@ -52,13 +58,32 @@ def run_hashes(words: Column, size: int) -> Column:
 
 
 def fingerprint(words: str) -> Column:
-    """Blocks of three bits of the word column ``words``; a bit is set if it is in most words' hashes."""
+    """Four numbers of 60 bits from the word column ``words``; a bit is set if it is in most words' hashes.
+
+    Bits k and k + 30 are counted together, in the halves of one number.
+    """
     return F.expr(f"""
-        transform(array(transform({words}, w -> array(xxhash64(w), xxhash64(w, 1)))), hashes ->
-          transform(sequence(0, {BLOCKS - 1}), block ->
-            aggregate(sequence(0, 2), 0, (bits, k) -> bits + if(
-              2 * aggregate(hashes, 0, (n, h) -> n + cast(shiftrightunsigned(
-                if(block < 21, h[0], h[1]), block % 21 * 3 + k) & 1 as int)) > size(hashes), shiftleft(1, k), 0))))[0]""")
+        transform(array(transform({words}, w -> array(xxhash64(w), xxhash64(w, 1), xxhash64(w, 2), xxhash64(w, 3)))), hashes ->
+          transform(sequence(0, 3), part ->
+            aggregate(sequence(0, 29), 0L, (bits, k) -> bits + transform(
+              array(aggregate(hashes, 0L, (n, h) -> n + (shiftrightunsigned(h[part], k) & {1 + 2**30}L))), n ->
+                if(2 * (n & {2**30 - 1}L) > size(hashes), shiftleft(1L, k), 0L)
+                + if(2 * shiftrightunsigned(n, 30) > size(hashes), shiftleft(1L, k + 30), 0L))[0])))[0]""")
+
+
+def blocks_of(prints: str) -> Column:
+    """The blocks of a fingerprint, or of the bits in which two of them differ."""
+    per_number = 60 // BLOCK_BITS
+    return F.expr(f"transform(sequence(0, {BLOCKS - 1}), b -> cast(shiftrightunsigned({prints}[b div {per_number}], "
+                  f"cast(b % {per_number} * {BLOCK_BITS} as int)) & {2**BLOCK_BITS - 1} as int))")
+
+
+def near_blocks(items: DataFrame) -> DataFrame:
+    """``block, bits, numbers``: the items with a block of at most ``FLIPS`` other bits, for every such value."""
+    flips = F.expr(f"filter(sequence(0, {2**BLOCK_BITS - 1}), m -> bit_count(m) <= {FLIPS})")
+    return (items.select("number", F.posexplode(blocks_of("item_print")).alias("block", "own"))
+            .select("number", "block", "own", F.explode(flips).alias("flip"))
+            .groupBy("block", F.col("own").bitwiseXOR(F.col("flip")).alias("bits")).agg(F.collect_list("number").alias("numbers")))
 
 
 def weighted_similarity(a: Column, b: Column) -> Column:
@@ -84,8 +109,10 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
         lambda rest, k: F.when(F.col("size") == k, run_hashes(F.col("item_words"), k)).otherwise(rest),
         range(1, SHINGLE), run_hashes(F.col("item_words"), SHINGLE))).alias("place", "hash")).distinct()
     sizes, rows = places.agg(F.collect_set("size"), F.count("*")).first()
-    if rows <= BROADCAST_ROWS:
-        places = F.broadcast(places)
+    n_items, length = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(F.concat_ws(" ", "item_words"))), F.lit(0))).first()
+    few = n_items <= BROADCAST_ITEMS and rows <= BROADCAST_ROWS and length <= BROADCAST_BYTES
+    sent = F.broadcast if few else lambda table: table
+    places = sent(places)
     docs = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     words = docs.select("id", "text_hash", word_list(F.col("text")).alias("w"))
     windows = None
@@ -105,14 +132,17 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
         .select("id", "text_hash", "x.*"))
     # Stored, so that the joins below read each fingerprint and don't work it out again.
     marked = stored(held.select("*", fingerprint("words").alias("print")), "windows")
-    known = stored(items.select("*", fingerprint("item_words").alias("item_print")), "items")
-    blocks = known.select("item", "item_runs", "size", "item_print", F.posexplode("item_print").alias("block", "bits"))
-    if rows <= BROADCAST_ROWS:
-        blocks = F.broadcast(blocks)
-    distance = F.aggregate(F.zip_with("print", "item_print", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
-    first_block = F.array_position(F.zip_with("print", "item_print", lambda a, b: a == b), True) - 1
-    pairs = marked.select("*", F.posexplode("print").alias("block", "bits")).join(blocks, ["block", "bits"]).where(
-        (first_block == F.col("block")) & (distance <= FAR))
+    known = stored(items.select(F.monotonically_increasing_id().alias("number"), "item", "item_runs", "size",
+                                fingerprint("item_words").alias("item_print")), "items")
+    differing = [F.col("print")[i].bitwiseXOR(F.col("item_print")[i]) for i in range(4)]
+    first_block = F.array_position(F.transform(blocks_of("apart"), lambda b: F.bit_count(b) <= FLIPS), True) - 1
+    pairs = (marked.select("*", F.posexplode(blocks_of("print")).alias("block", "bits"))
+             .join(sent(near_blocks(known)), ["block", "bits"])
+             .withColumn("number", F.explode("numbers")).drop("numbers", "bits")
+             .join(sent(known.select("number", "item_print")), "number")
+             .where(reduce(lambda a, b: a + b, map(F.bit_count, differing)) <= FAR)
+             .withColumn("apart", F.array(*differing)).where(first_block == F.col("block"))
+             .join(sent(known.drop("item_print")), "number"))
     compared = pairs.select("id", "text_hash", "item", "start", "n_words",
                             named(runs(F.col("words"), F.col("size")), lambda found: weighted_similarity(found, F.col("item_runs"))).alias("similarity"))
     best = compared.where(F.col("similarity") >= threshold).groupBy("id", "text_hash", "item").agg(

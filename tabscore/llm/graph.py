@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.llm.storage import stored
 
+# Parts into which a group's rows are dealt where they are joined with a value of the group.
+PARTS = 64
+
 
 def components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges(a, b)`` with the smallest node it is connected to.
@@ -37,3 +42,17 @@ def components(edges: DataFrame) -> DataFrame:
         seen = state
     return now.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+
+
+def with_group_values(rows: DataFrame, group: str, member: str, **values: tuple[Callable[[Column], Column], Column]) -> DataFrame:
+    """Add to every row values of its whole group, each a (function, column) such as ``(F.sum, F.col("size"))``.
+
+    The function must allow totals of totals, as sum, min and max do. A group's rows are dealt
+    into parts by ``member``, and each part meets its own copy of the values, so a group that
+    holds much of the table doesn't gather in one task. Rows without a group are dropped.
+    """
+    dealt = rows.where(F.col(group).isNotNull()).withColumn("part", F.pmod(F.xxhash64(member), F.lit(PARTS)))
+    totals = (dealt.groupBy(group, "part").agg(*[use(column).alias(name) for name, (use, column) in values.items()])
+              .groupBy(group).agg(F.collect_list("part").alias("parts"), *[use(F.col(name)).alias(name) for name, (use, _) in values.items()])
+              .withColumn("part", F.explode("parts")).drop("parts"))
+    return dealt.join(totals, [group, "part"]).drop("part")
