@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 from tabscore.llm.decontamination import find_items
+from tabscore.llm.license_texts import LICENSE_TEXTS
 from tabscore.llm.licenses import NOTICES, PHRASES, find_notices
 from tests.llm.texts import corpus, frame, words
 
@@ -69,6 +70,27 @@ def test_other_versions_and_variants_are_not_mixed_up(spark):
     assert {r.doc_id: {s.label for s in r.spans if not s.base} for r in out} == dict(enumerate(texts.values()))
 
 
+def test_whole_license_texts_with_changed_lines(spark):
+    rng = random.Random(7)
+    rows = []
+    for i, text in enumerate(LICENSE_TEXTS.values()):
+        lines = [line.split() for line in text.strip().splitlines()]
+        lines[1][3:5] = ["somebody", "else", "and", "others"]
+        lines.insert(2, words(rng, 9))
+        rows.append((i, "\n".join(" ".join(line) for line in [words(rng, 30), *lines, words(rng, 30)])))
+        # A single sentence of a license isn't the license.
+        rows.append((100 + i, " ".join(text.split()[:12])))
+    out = find_notices(frame(spark, rows), phrases=[], notices=[]).collect()
+    assert {r.doc_id: [s.label for s in r.spans] for r in out} == {
+        **{i: [label] for i, label in enumerate(LICENSE_TEXTS)}, **{100 + i: [] for i in range(len(LICENSE_TEXTS))}}
+
+
+def test_only_ascii_letters_are_lower_cased(spark):
+    # U+212A is the Kelvin sign, whose lower case is an ASCII k.
+    out = find_notices(frame(spark, [(1, "\u212a CC BY"), (2, "k cc by")]), phrases=[("name", "k cc by")], notices=[], texts={}).collect()
+    assert {r.doc_id: len(r.spans) for r in out} == {1: 0, 2: 1}
+
+
 def similarity(a, b):
     k = min(5, len(b))
     a, b = (Counter(tuple(w[i:i + k]) for i in range(len(w) - k + 1)) for w in (a, b))
