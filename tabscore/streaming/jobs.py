@@ -29,6 +29,8 @@ from tabscore.spec import FEATURE_ORDER
 
 # Requests arrive up to six hours late; the de-duplication state outlives that with margin.
 LOG_WATERMARK = "6 hours"
+# Size of the files that one micro-batch reads, about.
+BATCH_BYTES = 256 << 20
 # Latency bucket bounds in seconds of the live p95 panel (+Inf after the last).
 PANEL_BOUNDS = (0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0,
                 7.5, 10.0, 30.0, 60.0)
@@ -42,12 +44,14 @@ def _out(spark: SparkSession, out_dir: str | None, folder: str = "") -> str:
     return f"{output_root(spark)}/tabscore/streams/{tag}"
 
 
-def file_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """A Parquet file or folder read as a stream with the schema of what is there now."""
+def file_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file or folder read as a stream with the schema of what is there now.
+
+    A micro-batch takes files up to BATCH_BYTES, or one larger file. Each batch has a fixed cost and looks
+    at what others have written, so their number must follow the data, not the number of files.
+    """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     if "*" not in path and _is_file(spark, path):
         # A file stream watches a folder: watch the file's folder for files of that name.
         parent, _, name = path.rstrip("/").rpartition("/")
@@ -104,7 +108,7 @@ def score_request_stream(spark: SparkSession, folder: str, out_dir: str | None =
     src = source or f"{folder}/score_requests.parquet"
     for _ in range(restarts + 1):
         model = serving_model(spark, folder)  # read once per query start
-        scored = scored_requests(file_stream(spark, src, 1), model)
+        scored = scored_requests(file_stream(spark, src), model)
         written = append_once(
             spark, scored.select("request_id", "received_ts", "status", "prediction", "label", "probability", "model_used"),
             f"{out}/responses", f"{out}/_checkpoints/responses")
@@ -118,7 +122,7 @@ def prediction_log(spark: SparkSession, folder: str, out_dir: str | None = None,
     src = source or f"{folder}/score_requests.parquet"
     for _ in range(restarts + 1):
         model = serving_model(spark, folder)
-        scored = scored_requests(file_stream(spark, src, 1), model)
+        scored = scored_requests(file_stream(spark, src), model)
         written = append_once(spark, scored.select("request_id", "received_ts", *FEATURE_ORDER, "prediction", "probability"),
                               f"{out}/predictions", f"{out}/_checkpoints/predictions", keep=F.col("prediction").isNotNull())
     return written
@@ -179,7 +183,7 @@ def monitor_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
         batch.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(changes)
 
     for _ in range(restarts + 1):
-        q = (panel_panes(file_stream(spark, src, 1)).writeStream.outputMode("update")
+        q = (panel_panes(file_stream(spark, src)).writeStream.outputMode("update")
              .option("checkpointLocation", f"{out}/_checkpoints/monitor_panes")
              .foreachBatch(append_changes).trigger(availableNow=True).start())
         q.awaitTermination()

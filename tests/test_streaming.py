@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -23,7 +24,8 @@ def _split_source(spark, table, path, order_col, n_files):
             part.write.mode("overwrite").parquet(f"{path}/part{i:03d}")
 
 
-def test_request_stream_matches_batch_across_restarts(spark, scratch_dir):
+def test_request_stream_matches_batch_across_restarts(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ST, "BATCH_BYTES", 1)  # a micro-batch for each file
     folder = data_dir("odd")
     src = f"{scratch_dir}/src"
     _split_source(spark, f"{folder}/score_requests.parquet", f"{src}/a", "request_id", 3)
@@ -60,3 +62,10 @@ def test_monitor_stream_windows(spark, scratch_dir):
             expected[end, r["handler"]] = requests + 1, errors + (500 <= r["status"] <= 599)
     assert expected == {(r["window_end"].replace(tzinfo=dt.timezone.utc).timestamp(), r["handler"]): (r["requests"], round(r["error_rate"] * 300))
                         for r in rows}
+
+
+def test_small_files_share_a_micro_batch(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    spark.read.parquet(f"{folder}/score_requests.parquet").limit(40).repartition(5).write.parquet(f"{scratch_dir}/src")
+    assert ST.score_request_stream(spark, folder, scratch_dir, source=f"{scratch_dir}/src").count() > 0
+    assert [name for name in os.listdir(f"{scratch_dir}/responses") if name.startswith("batch=")] == ["batch=0"]
