@@ -34,6 +34,8 @@ BATCH_BYTES = 256 << 20
 # Latency bucket bounds in seconds of the live p95 panel (+Inf after the last).
 PANEL_BOUNDS = (0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0,
                 7.5, 10.0, 30.0, 60.0)
+# Seconds between the ends of live panel windows, their length, and the span that running totals cover.
+PANE, WINDOW, DAY = 5, 300, 86_400
 
 
 def _out(spark: SparkSession, out_dir: str | None, folder: str = "") -> str:
@@ -157,13 +159,30 @@ def panel_panes(stream: DataFrame) -> DataFrame:
 
 
 def panel_windows(panes: DataFrame) -> DataFrame:
-    """Sliding five-minute windows ending every 5 s, covering (end - 5 min, end], per handler, merged from panes."""
-    ends = F.explode(F.sequence("pane_end", F.col("pane_end") + F.expr("INTERVAL 295 SECONDS"), F.expr("INTERVAL 5 SECONDS")))
+    """Sliding five-minute windows ending every 5 s, covering (end - 5 min, end], per handler, merged from panes.
+
+    A pane enters the windows at its end and leaves them five minutes later. Running totals of what enters and
+    leaves are the windows' counts, which hold until the next change. They start anew every day, with the panes
+    that are still in the windows then.
+    """
     sums = [c for c in panes.columns if c not in ("pane_end", "handler")]
-    merged = panes.withColumn("window_end", ends).groupBy("window_end", "handler").agg(*[F.sum(c).alias(c) for c in sums])
+    end = F.unix_seconds("pane_end")
+    day = F.explode(F.sequence(F.floor(end / DAY), F.floor((end + WINDOW - PANE) / DAY)))
+    dealt = panes.select("handler", *sums, end.alias("end"), day.alias("day"))
+    change = F.explode(F.array(F.struct(F.greatest("end", F.col("day") * DAY).alias("at"), F.lit(1).alias("sign")),
+                               F.struct((F.col("end") + WINDOW).alias("at"), F.lit(-1).alias("sign"))))
+    changes = dealt.withColumn("change", change).where(F.col("change.at") < (F.col("day") + 1) * DAY).select(
+        "handler", "day", "change.at", *[(F.col(c) * F.col("change.sign")).alias(c) for c in sums])
+    # A handler has two changes for each pane of a day, at most. Changes at the same time count together.
+    w = Window.partitionBy("handler", "day").orderBy("at")
+    merged = changes.select("handler", "at", F.lead("at").over(w).alias("next"), "day", *[F.sum(c).over(w).alias(c) for c in sums])
+    until = F.coalesce("next", (F.col("day") + 1) * DAY)
     counts = [F.col(f"c{i}") for i in range(len(PANEL_BOUNDS))]
-    return merged.select("window_end", "handler", "requests", (F.col("requests") / 300.0).alias("request_rate"),
-                         (F.col("errors") / 300.0).alias("error_rate"), _p95(F.col("n_lat"), counts).alias("p95_latency"))
+    held = merged.where((F.col("requests") > 0) & (until > F.col("at"))).select(
+        "handler", "at", until.alias("until"), "requests", (F.col("requests") / 300.0).alias("request_rate"),
+        (F.col("errors") / 300.0).alias("error_rate"), _p95(F.col("n_lat"), counts).alias("p95_latency"))
+    return held.withColumn("end", F.explode(F.sequence("at", F.col("until") - PANE, F.lit(PANE)))).select(
+        F.timestamp_seconds("end").alias("window_end"), "handler", "requests", "request_rate", "error_rate", "p95_latency")
 
 
 def latest_versions(changes: DataFrame, keys: list[str]) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -64,6 +66,19 @@ def test_monitor_stream_windows(spark, scratch_dir):
                         for r in rows}
 
 
+def test_windows_are_spread_after_the_last_shuffle(spark):
+    """A day's last requests stay in the next day's first windows, and no window is shuffled."""
+    sums = {"requests": 1, "errors": 0, "n_lat": 0} | {f"c{i}": 0 for i in range(len(ST.PANEL_BOUNDS))}
+    ends = [dt.datetime(2026, 3, 1, 23, 57), dt.datetime(2026, 3, 2, 0, 1), dt.datetime(2026, 3, 2, 0, 2)]
+    panes = spark.createDataFrame([(end, "/score", *sums.values()) for end in ends],
+                                  f"pane_end timestamp, handler string, {', '.join(f'{c} bigint' for c in sums)}")
+    windows = ST.panel_windows(panes)
+    expected = Counter(end + dt.timedelta(seconds=s) for end in ends for s in range(0, 300, 5))
+    assert sorted((r["window_end"], r["requests"]) for r in windows.collect()) == sorted(expected.items())
+    plan = windows._jdf.queryExecution().sparkPlan().toString()
+    assert not {"Exchange", "HashAggregate"} & set(re.findall(r"\w+", plan[:plan.index("Generate")]))
+
+
 def test_small_files_share_a_micro_batch(spark, scratch_dir):
     folder = data_dir("sf0.001")
     spark.read.parquet(f"{folder}/score_requests.parquet").limit(40).repartition(5).write.parquet(f"{scratch_dir}/src")
