@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from tabscore.llm.grace_dedup import group_equal, mark_copies
 from tabscore.llm.repeats import remove_repeats
-from tabscore.llm.words import hash_words
+from tabscore.llm.words import hash_words, run_hashes
 from tests.llm.texts import corpus, frame
 
 
@@ -85,11 +85,14 @@ def test_different_words_with_equal_hashes_are_no_repeat(spark):
     # Made-up words: a Thue-Morse sequence and its complement have the same polynomial hash modulo 2**64.
     bits = [bin(i).count("1") % 2 for i in range(4096)]
     odd, even = "".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)
-    hashes = hash_words(pa.array([odd, even])).hashes
-    assert odd != even and hashes[0] == hashes[1]
     line = [f"w{i}" for i in range(34)]
     rows = [(1, " ".join([*line, odd])), (2, " ".join([*line, even])), (3, " ".join(["x", *line, odd, "y"]))]
-    for some in (rows[:2], rows):
+    # Long words are hashed otherwise, but passages of such words still agree.
+    odd, even = " ".join("ab"[b] for b in bits[:1024]), " ".join("ba"[b] for b in bits[:1024])
+    hashes = [run_hashes(hash_words(pa.array([text])).hashes, 1024)[0] for text in (odd, even)]
+    assert odd != even and hashes[0] == hashes[1]
+    passages = [(1, odd), (2, even), (3, f"x {odd} y")]
+    for some, window in ((rows[:2], 35), (rows, 35), (passages[:2], 1024), (passages, 1024)):
         for parts in (1, 3):
-            out = remove_repeats(frame(spark, some).repartition(parts)).collect()
-            assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept_text) for r in out) == brute_repeats(some)
+            out = remove_repeats(frame(spark, some).repartition(parts), window=window).collect()
+            assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept_text) for r in out) == brute_repeats(some, window)
