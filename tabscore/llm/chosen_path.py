@@ -35,6 +35,8 @@ LEAF_ROWS = 4096
 LEVELS = 4
 BLOCK_ROWS = 1024
 BLOCK_SHINGLES = 500_000
+# Shingles and sets that are multiplied at a time when blocks are compared.
+COLUMNS, ROWS = 2048, 256
 U64 = np.uint64
 FACTORS = mix(np.arange(1, TOKENS + 1, dtype=U64)) | U64(1)
 
@@ -240,7 +242,7 @@ def _compare_blocks(batches: Iterable[pa.RecordBatch], threshold: float) -> Iter
         least, counts = np.arange(batch.num_rows), np.zeros(batch.num_rows, dtype=np.int64)
         for start, stop in zip(cuts[:-1], cuts[1:]):
             sets = [np.frombuffer(raw[i].as_py(), dtype=U64) for i in range(start, stop)]
-            linked = _shared(sets) >= threshold - 1e-12
+            linked = _alike(sets, threshold)
             np.fill_diagonal(linked, False)
             own = block[start:stop]
             if own[0] != own.max() or own[0] != own.min():
@@ -252,23 +254,33 @@ def _compare_blocks(batches: Iterable[pa.RecordBatch], threshold: float) -> Iter
                                          names=["set_id", "link", "n_links", "blocks"])
 
 
-def _shared(sets: list[np.ndarray]) -> np.ndarray:
-    """Jaccard similarity of all pairs of one block."""
-    sizes = np.array([len(s) for s in sets], dtype=np.float64)
+def _alike(sets: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Which pairs of one block have a Jaccard similarity of at least ``threshold``.
+
+    Matrices of all pairs are the largest arrays here, so only counts and answers are held for all of them.
+    """
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
     _, place, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(len(sets)), sizes.astype(np.int64))
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
     common = seen[place] > 1
     column = np.cumsum(seen > 1) - 1
     owner, place = owner[common], column[place[common]]
-    both = np.zeros((len(sets), len(sets)))
     order = np.argsort(place, kind="stable")
     owner, place = owner[order], place[order]
-    for low in range(0, int(place[-1]) + 1 if len(place) else 0, 4096):
-        a, b = np.searchsorted(place, [low, low + 4096])
-        present = np.zeros((len(sets), min(4096, int(place[-1]) + 1 - low)), dtype=np.float32)
+    del common, column, seen, order
+    both = np.zeros((len(sets), len(sets)), dtype=np.int32)
+    width = int(place[-1]) + 1 if len(place) else 0
+    for low in range(0, width, COLUMNS):
+        a, b = np.searchsorted(place, [low, low + COLUMNS])
+        present = np.zeros((len(sets), min(COLUMNS, width - low)), dtype=np.float32)
         present[owner[a:b], place[a:b] - low] = 1
-        both += present @ present.T
-    return both / (sizes[:, None] + sizes[None, :] - both)
+        for row in range(0, len(sets), ROWS):
+            both[row:row + ROWS] += (present[row:row + ROWS] @ present.T).astype(np.int32)
+    linked = np.empty(both.shape, dtype=bool)
+    for row in range(0, len(sets), ROWS):
+        part = both[row:row + ROWS]
+        linked[row:row + ROWS] = part / (sizes[row:row + ROWS, None] + sizes[None, :] - part) >= threshold - 1e-12
+    return linked
 
 
 def _smallest_reached(linked: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 
@@ -113,3 +114,23 @@ def test_recall_of_lone_pairs(spark):
     linked = [len(shingles(a[1]) & shingles(b[1])) >= 0.8 * len(shingles(a[1]) | shingles(b[1])) for a, b in zip(rows[::2], rows[1::2])]
     found = near_duplicates(frame(spark, rows)).where("n_links = 1 and class_id = doc_id - doc_id % 2").count()
     assert all(linked) and found >= 0.99 * len(rows)
+
+
+def test_large_block_is_compared_in_little_memory():
+    # Made-up sets: 1,500 near copies of one set of 400 shingles.
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**63, 400, dtype=np.uint64)
+    sets = []
+    for _ in range(1500):
+        own = base.copy()
+        own[rng.random(400) < 0.1] = rng.integers(0, 2**63, dtype=np.uint64)
+        sets.append(np.unique(own))
+    tracemalloc.start()
+    linked = chosen_path._alike(sets, 0.8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    for i, j in rng.integers(0, 1500, (300, 2)).tolist():
+        common = len(np.intersect1d(sets[i], sets[j]))
+        assert linked[i, j] == (common / (len(sets[i]) + len(sets[j]) - common) >= 0.8)
+    # Each matrix of doubles over all pairs would take 18 MB.
+    assert peak < 45e6
