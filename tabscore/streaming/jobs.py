@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabscore.operators import requests as R
-from tabscore.plans.scoring import ServingModel, _score_columns, serving_model
+from tabscore.operators.linear_model import probability_expr
+from tabscore.plans.scoring import ServingModel, response_columns, serving_model
 from tabscore.sources.tables import output_root
 from tabscore.spec import FEATURE_ORDER
 
@@ -71,8 +72,13 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 def scored_requests(stream: DataFrame, model: ServingModel) -> DataFrame:
     """Requests decoded, validated and scored, with received_ts and parsed inputs."""
     checked = R.with_rules(R.decoded(stream, ["request_id", "received_ts"]))
-    cols = _score_columns(model, F.size("failures") == 0)
-    return checked.select("request_id", "received_ts", *FEATURE_ORDER, *cols)
+    kept = ["request_id", "received_ts", *FEATURE_ORDER]
+    valid = (F.size("failures") == 0).alias("valid")
+    if model.terms is None:
+        return checked.select(*kept, *response_columns(None, valid, model.model_used))
+    # The answers use the probability many times, so it is worked out first.
+    scored = checked.select(*kept, valid, probability_expr(model.terms).alias("score"))
+    return scored.select(*kept, *response_columns(F.col("score"), F.col("valid"), model.model_used))
 
 
 def append_once(spark: SparkSession, scored: DataFrame, sink: str, checkpoint: str, keep: Column | None = None) -> DataFrame:

@@ -40,6 +40,15 @@ def test_request_stream_matches_batch_across_restarts(spark, scratch_dir, monkey
     same_rows([tuple(r[c] for c in cols) for r in got.collect()], [tuple(r[c] for c in cols) for r in batch.collect()])
 
 
+def test_each_request_is_scored_once(spark):
+    folder = data_dir("sf0.001")
+    # Made-up request: not a JSON object.
+    rows = spark.createDataFrame([(1, dt.datetime(2026, 3, 2), "x")], "request_id bigint, received_ts timestamp, payload string")
+    scored = ST.scored_requests(rows, SC.serving_model(spark, folder))
+    assert scored._jdf.queryExecution().optimizedPlan().toString().upper().count("EXP(") == 1
+    assert scored.first()["status"] == 422
+
+
 def test_prediction_log_stream(spark, scratch_dir):
     folder = data_dir("odd")
     log = ST.prediction_log(spark, folder, scratch_dir).collect()
