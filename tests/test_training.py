@@ -91,6 +91,19 @@ def test_search_ranks_every_candidate(spark):
     assert len({r["n_train"] + r["n_valid"] for r in folds}) == 1
 
 
+def test_large_search_learns_from_all_rows(spark, monkeypatch):
+    # Made-up limit: the training sets of this small table count as too large for one task.
+    monkeypatch.setattr(TR.T, "FIT_ROWS", 100)
+    learnt = []
+    monkeypatch.setattr(TR.MD, "fit", lambda family, params, rows, n, fit=TR.MD.fit: learnt.append((rows.count(), n)) or fit(family, params, rows, n))
+    grid = _small_grid(spark).where("family = 'logistic_regression' or param = 'max_depth' or family = 'boosted_trees' and param <> 'n_estimators'")
+    grid = grid.unionByName(spark.sql("SELECT explode(array('random_forest', 'boosted_trees')) family, 0 family_order, 'n_estimators' param, array('2') param_values"))
+    folds = TR.cv_scores(spark, data_dir("sf0.001"), grid).collect()
+    areas = [r["roc_auc"] for r in folds if (r["family"], r["candidate"]) != ("logistic_regression", 2)]
+    assert len(folds) == 6 * 5 and len(areas) == 5 * 5 and min(areas) > 0.5
+    assert {n for pair in learnt for n in pair} == {r["n_train"] for r in folds}
+
+
 def test_runs_are_recorded_and_kept(spark, scratch_dir):
     folder, grid = data_dir("sf0.001"), _small_grid(spark)
     first = PB.training_run_records(spark, folder, scratch_dir, grid).collect()
