@@ -207,12 +207,16 @@ def _exact_links(docs: DataFrame, distinct: DataFrame, groups: DataFrame, words:
     sized = groups.withColumnRenamed("node", "set_id").join(distinct.select("set_id", "first", "size"), "set_id")
     blocks = F.greatest(F.ceil(F.col("n") / BLOCK_ROWS), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     members = with_group_values(sized, "root", "set_id", n=(F.sum, F.lit(1)), shingles=(F.sum, F.col("size"))).select(
-        F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash"), "root", "set_id", blocks.alias("blocks"))
-    texts = docs.join(members, docs["id"].eqNullSafe(members["first_id"]) & (docs["text_hash"] == members["first_hash"])).select(
+        F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash"), "root", "set_id", blocks.alias("blocks"),
+        F.xxhash64("first.id", "first.text_hash").alias("name"))
+    # Rows that repeat an id and its text lie together after the join, so they are dropped without moving shingles.
+    named = docs.withColumn("name", F.xxhash64("id", "text_hash"))
+    same = docs["id"].eqNullSafe(members["first_id"]) & (docs["text_hash"] == members["first_hash"])
+    texts = named.join(members, "name").where(same).dropDuplicates(["name", "set_id"]).select(
         "text", "root", "set_id", "blocks").mapInArrow(
         partial(_complete_sets, words=words), "set_id bigint, root bigint, blocks int, shingles binary")
     mine = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    dealt = (texts.dropDuplicates(["set_id"]).withColumn("block", mine)
+    dealt = (texts.withColumn("block", mine)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("task", F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other"))))
     compared = stored(dealt.select("task", "set_id", "block", "blocks", "shingles").repartition("task")
