Evaluate the registered models once for model_metadata

Symptom: model_metadata shuffled 486 MB for a 0.02 GB table and used 4104 JVM CPU seconds per GB.
Evidence: The champion's record evaluated all models twice, and each AUC grouped the scored rows by score three times: to count them, to cut them into buckets and to sum them. The plan had 36 exchanges and 10 scans of the scored rows.
Fix: The record takes its metrics from the leaderboard's own row. AUC buckets are cut at quantiles of the scored rows, and positives of higher buckets are added to a bucket's sums, so the counts per score are made once and need no join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1453 -> 774 s, shuffle 4.82 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 1.42 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7664 -> 3689 s, shuffle 29.27 -> 6.78 GB, spill 3.10 -> 0.00 GB, read 20.55 -> 8.51 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 1420 -> 815 s, shuffle 4.82 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 1.42 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -8,10 +8,10 @@ then take running counts in parallel buckets (see :mod:`tabscore.operators.order
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabscore.operators.ordered import number_rows_desc, running_totals_desc
+from tabscore.operators.ordered import descending_bucket, number_rows_desc, quantile_cuts, running_totals_desc
 
 
 def _safe_ratio(num: Column, den: Column, zero_value: float | None = 0.0) -> Column:
@@ -67,14 +67,22 @@ def score_counts(df: DataFrame, groups: list[str], label: str, score: str) -> Da
 def roc_auc(df: DataFrame, groups: list[str], label: str = "target", score: str = "score") -> DataFrame:
     """Exact AUC per group, tied scores counting half; NULL when a class is absent.
 
-    ``sum(neg * (pos_above + pos / 2)) / (P * N)`` over distinct scores, in doubles.
+    ``sum(neg * (pos_above + pos / 2)) / (P * N)`` over distinct scores, in doubles. Positives in higher
+    buckets are added to a bucket's sums, not to each of its scores. Buckets are cut at quantiles of the
+    rows, so that the counts per score are made only once.
     """
-    counts = score_counts(df, groups, label, score)
-    run = running_totals_desc(counts, groups, score, ["pos"])
+    cuts = quantile_cuts(df, score)
+    counts = score_counts(df, groups, label, score).withColumn("_bucket", descending_bucket(F.col(score), cuts))
+    run = running_totals_desc(counts, [*groups, "_bucket"], score, ["pos"], cuts=[])
     pairs = F.col("neg").cast("double") * ((F.col("cum_pos") - F.col("pos")).cast("double")
                                            + F.col("pos").cast("double") / 2.0)
-    agg = run.groupBy(*groups).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-                                   F.sum(pairs).alias("_pairs"))
+    # A bucket's sums are finished after the sort, by its level from below: tasks that sort keep one table of sums, not two.
+    levels = run.groupBy(*groups, (F.lit(len(cuts)) - F.col("_bucket")).alias("_level")).agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.sum(pairs).alias("_pairs"))
+    higher = Window.partitionBy(*groups).orderBy(F.desc("_level")).rowsBetween(Window.unboundedPreceding, -1)
+    above = F.coalesce(F.sum("pos").over(higher), F.lit(0)).cast("double")
+    agg = levels.withColumn("_pairs", F.col("_pairs") + F.col("neg").cast("double") * above).groupBy(*groups).agg(
+        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum("_pairs").alias("_pairs"))
     denom = F.col("positives").cast("double") * F.col("negatives").cast("double")
     return agg.select(*groups, "positives", "negatives",
                       F.when(denom > 0, F.col("_pairs") / denom).alias("roc_auc"))

@@ -24,13 +24,16 @@ MAX_BUCKETS = 10_000
 
 
 def quantile_cuts(df: DataFrame, value: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> list[float]:
-    """Ascending approximate quantiles of ``value``, about ``rows_per_bucket`` rows apart; none for a small table."""
+    """Ascending approximate quantiles of ``value``, about ``rows_per_bucket`` rows apart; none for a small table.
+
+    NaN is no cut: it is above all numbers, so it belongs with the largest.
+    """
     n_buckets = min(math.ceil(df.count() / rows_per_bucket), MAX_BUCKETS)
     if n_buckets <= 1:
         return []
     probs = [i / n_buckets for i in range(1, n_buckets)]
     row = df.agg(F.percentile_approx(F.col(value), probs, 10 * max(n_buckets, 1_000)).alias("q")).collect()[0]
-    return sorted({float(q) for q in row["q"] or []})
+    return sorted({float(q) for q in row["q"] or [] if not math.isnan(q)})
 
 
 def descending_bucket(value: Column, cuts: list[float]) -> Column:
@@ -47,16 +50,17 @@ def descending_bucket(value: Column, cuts: list[float]) -> Column:
 def running_totals_desc(df: DataFrame, groups: list[str], order: str, sums: list[str],
                         rows_per_bucket: int = ROWS_PER_BUCKET, prefix: str = "cum_",
                         lead_cols: list[str] | None = None,
-                        tiebreak: list[str] | None = None) -> DataFrame:
+                        tiebreak: list[str] | None = None,
+                        cuts: list[float] | None = None) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows of the same group with ``order`` >= this row's.
 
     ``order`` must be distinct within a group, or made distinct by the ``tiebreak`` columns
     (taken in descending order after it; equal ``order`` values share a bucket). Also adds ``next_<c>`` for ``lead_cols``: the
     value on the following row in descending order (NULL on the last row of a group),
-    looked up across bucket edges.
+    looked up across bucket edges. Without ``cuts`` the buckets are cut at quantiles of ``df``, which reads it twice.
     """
     lead_cols = lead_cols or []
-    cuts = quantile_cuts(df, order, rows_per_bucket)
+    cuts = quantile_cuts(df, order, rows_per_bucket) if cuts is None else cuts
     in_order = [F.col(order).desc(), *[F.col(c).desc() for c in tiebreak or []]]
     if not cuts:
         w = Window.partitionBy(*groups).orderBy(*in_order)

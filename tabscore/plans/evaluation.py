@@ -142,10 +142,10 @@ def leaderboard_table(spark: SparkSession, folder: str) -> DataFrame:
     return leaderboard(spark, folder).select("model_name", "stage", "roc_auc", "accuracy", "rank")
 
 
-def select_champion(spark: SparkSession, folder: str, metric: str = "roc_auc") -> DataFrame:
-    """The single model ranked first by ``metric``."""
-    return (leaderboard(spark, folder, metric).filter(F.col("rank") == 1)
-            .select("model_name", "family", "roc_auc"))
+def select_champion(spark: SparkSession, folder: str, metric: str = "roc_auc",
+                    columns: tuple[str, ...] = ("model_name", "family", "roc_auc")) -> DataFrame:
+    """The single model ranked first by ``metric``, with these ``columns`` of the leaderboard."""
+    return leaderboard(spark, folder, metric).filter(F.col("rank") == 1).select(*columns)
 
 
 # SQL statements of the same results over the tables as named views, used as independent

@@ -69,14 +69,13 @@ def model_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None
 
 def champion_record(spark: SparkSession, folder: str) -> DataFrame:
     """One row: the champion's name, family, metrics, best parameters and feature columns."""
-    champ = EV.select_champion(spark, folder).select("model_name", "family")
-    ev = EV.evaluate_registered_models(spark, folder)
+    metrics = ("accuracy", "precision", "recall", "f1_score", "roc_auc")
+    champ = EV.select_champion(spark, folder, columns=("model_name", "family", *metrics))
     params = params_map(spark, folder).select("model_name", "params")
     feats = F.array(*[F.lit(c) for c in EXAM_SPEC.features])
-    return champ.join(ev, "model_name").join(params, "model_name", "left").select(
+    return champ.join(params, "model_name", "left").select(
         F.col("model_name").alias("best_model"), "family",
-        F.struct(*[F.col(c).cast("double").alias(c) for c in ("accuracy", "precision", "recall", "f1_score",
-                                                              "roc_auc")]).alias("metrics"),
+        F.struct(*[F.col(c).cast("double").alias(c) for c in metrics]).alias("metrics"),
         F.coalesce(F.col("params"), F.create_map().cast("map<string,string>")).alias("best_params"),
         feats.alias("feature_columns"))
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from tabscore.operators import metrics as M
+from tabscore.operators.ordered import quantile_cuts
 from tabscore.plans import evaluation as E
 from tests.conftest import data_dir
 from tests.oracle import check
@@ -47,3 +49,23 @@ def test_auc_reverses_under_negated_score(spark):
     a = roc_auc(s, [], "target", "score").collect()[0]["roc_auc"]
     b = roc_auc(s.withColumn("score", -F.col("score")), [], "target", "score").collect()[0]["roc_auc"]
     assert abs(a + b - 1.0) < 1e-9
+
+
+@pytest.mark.parametrize("rows_per_bucket", [3, 20, 10_000])
+def test_auc_counts_pairs_across_buckets(spark, monkeypatch, rows_per_bucket):
+    """Tied, NULL and NaN scores, a group without a name, and one with a single class."""
+    scores = [0.1, 0.2, 0.2, 0.4, 0.5, 0.5, 0.5, 0.8, None, float("nan")]
+    rows = [(g, scores[i * k % 10], int(i * i % 7 < 3)) for k, g in enumerate(("a", "b", None), 3) for i in range(40)]
+    rows += [("one class", s, 1) for s in scores]
+    monkeypatch.setattr(M, "quantile_cuts", lambda df, value: quantile_cuts(df, value, rows_per_bucket))
+    found = M.roc_auc(spark.createDataFrame(rows, "g string, score double, target int"), ["g"]).collect()
+
+    def place(score):  # NULL is below all numbers, NaN above
+        return -1.0 if score is None else 2.0 if score != score else score
+
+    for r in found:
+        pos, neg = ([place(s) for g, s, y in rows if g == r["g"] and y == wanted] for wanted in (1, 0))
+        wins = sum((p > n) + (p == n) / 2 for p in pos for n in neg)
+        assert (r["positives"], r["negatives"]) == (len(pos), len(neg))
+        assert r["roc_auc"] == (pytest.approx(wins / len(pos) / len(neg)) if neg else None)
+    assert len(found) == 4

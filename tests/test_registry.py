@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from tabscore.plans import evaluation as EV
 from tabscore.plans import registry as RG
 from tests.conftest import data_dir
 from tests.oracle import check
@@ -40,6 +41,21 @@ def test_metadata_record_and_missing_file(spark, scratch_dir):
     assert RG.read_metadata(spark, f"{scratch_dir}/nothing_here").count() == 0
 
 
+def test_metadata_record_evaluates_the_models_once(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    evaluate, made = EV.evaluate_registered_models, []
+
+    def counted(*args):
+        made.append(evaluate(*args))
+        return made[-1]
+
+    monkeypatch.setattr(EV, "evaluate_registered_models", counted)
+    record = RG.champion_record(spark, folder).collect()[0]
+    assert len(made) == 1
+    best = {r["model_name"]: r for r in made[0].collect()}[record["best_model"]]
+    assert record["metrics"].asDict() == {c: best[c] for c in ("accuracy", "precision", "recall", "f1_score", "roc_auc")}
+
+
 def test_run_log_appends(spark, scratch_dir):
     folder = data_dir("sf0.001")
     a = RG.run_log(spark, folder, scratch_dir).collect()
