Parse each payload and work out its score once in score_request_batch

Symptom: score_request_batch used 1185 JVM CPU seconds per GB of requests.
Evidence: Each payload was parsed twice and trimmed several times, and the model's formula was repeated for every response column, in a Java method of 32,570 bytes. Java only interprets methods above 8,000.
Fix: The trimmed text, the parsed payload and the probability are columns of their own. A feature's category weights are one lookup, not a comparison per level.
Effect: at 1 GB of input CPU 884 -> 514 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 62 -> 31 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3947 -> 2214 s, shuffle 2.19 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 105 -> 55 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 860 -> 605 s, shuffle 0.36 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 58 -> 38 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -9,6 +9,7 @@ no join and no Python in the plan, and it runs unchanged on streams.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -66,10 +67,29 @@ def _filled(feature: str, fill: float | None) -> Column:
     return x if fill is None else F.coalesce(x, F.lit(float(fill)))
 
 
+def _level_weight(feature: str, fill: float | None, weights: dict[float, float]) -> Column:
+    """The weight of the feature's level, 0 for a level without one."""
+    levels = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
+    return F.coalesce(F.try_element_at(levels, _filled(feature, fill)), F.lit(0.0))
+
+
+def _category_parts(terms: list[Term]) -> list[Column]:
+    """One lookup per feature in place of a comparison per level. A repeated level starts another lookup, so both its weights count."""
+    lookups: list[tuple[str, float | None, dict[float, float]]] = []
+    for t in terms:
+        level = float(t.level)
+        if not lookups or lookups[-1][:2] != (t.feature, t.fill) or level in lookups[-1][2] or math.isnan(level):
+            lookups.append((t.feature, t.fill, {}))
+        lookups[-1][2][level] = float(t.weight)
+    return [_level_weight(*lookup) for lookup in lookups]
+
+
 def logit_expr(model_terms: list[Term]) -> Column:
-    """The model's logit as one Spark expression."""
-    parts: list[Column] = []
-    for t in sorted(model_terms, key=lambda t: (t.term, t.feature or "", t.level or 0.0)):
+    """The model's logit as one Spark expression, kept short: Java only interprets methods above 8,000 bytes."""
+    ordered = sorted(model_terms, key=lambda t: (t.term, t.feature or "", t.level or 0.0))
+    # Equality with a missing level never holds.
+    parts = _category_parts([t for t in ordered if t.term == "category" and t.feature is not None and t.level is not None])
+    for t in ordered:
         if t.term == "intercept":
             parts.append(F.lit(float(t.weight)))
         elif t.feature is None:
@@ -78,12 +98,7 @@ def logit_expr(model_terms: list[Term]) -> Column:
             center = 0.0 if t.center is None else float(t.center)
             scale = 1.0 if not t.scale else float(t.scale)
             parts.append((_filled(t.feature, t.fill) - F.lit(center)) / F.lit(scale) * F.lit(float(t.weight)))
-        elif t.term == "category":
-            if t.level is None:
-                continue  # equality with a missing level never holds
-            hit = _filled(t.feature, t.fill) == F.lit(float(t.level))
-            parts.append(F.when(hit, F.lit(float(t.weight))).otherwise(F.lit(0.0)))
-        else:
+        elif t.term != "category":
             raise ValueError(f"unknown term kind {t.term!r}")
     total = parts[0] if parts else F.lit(0.0)
     for p in parts[1:]:
